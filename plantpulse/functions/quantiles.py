@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,15 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     fault classes); the per-target ranges travel to the executors as a small table.
     """
     groups = list(groups)
-    long = _long_form(df, columns, groups)
+    # Every refinement pass reads the same values: keep them (spilling to disk if needed).
+    long = _long_form(df, columns, groups).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(df, long, columns, probs, groups)
+    finally:
+        long.unpersist()
+
+
+def _exact_quantiles(df, long, columns, probs, groups):
     stats = long.groupBy("name", *groups).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
                                               F.max("v").alias("hi")).collect()
     spark = df.sparkSession

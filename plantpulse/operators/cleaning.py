@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,7 +206,9 @@ def cross_features(df: DataFrame, columns: Sequence[str] = PROCESS_SENSORS) -> D
 
 def clean_readings(log: DataFrame, stats_path: str | None = None, out_path: str | None = None) -> DataFrame:
     """The cleaning stage: dedupe, median fill, IQR flag, derive, then min-max scale the process sensors."""
-    d = drop_duplicates(log)
+    # The fitting passes (medians, quartiles, min/max) all read the deduplicated rows.
+    base = drop_duplicates(log).persist(StorageLevel.MEMORY_AND_DISK)
+    d = base
     fills = fit_impute(d, SENSOR_DOUBLES, "median")
     d = apply_impute(d, fills)
     bounds = fit_iqr(d, PROCESS_SENSORS, 3.0)
@@ -220,5 +223,6 @@ def clean_readings(log: DataFrame, stats_path: str | None = None, out_path: str
                    "temp_diff_K", "fault_type")
     if out_path:
         out.write.mode("overwrite").parquet(out_path)
+        base.unpersist()
         return log.sparkSession.read.parquet(out_path)
     return out
