@@ -61,7 +61,9 @@ def fixed_scale_health(torque="torque_Nm", wear="tool_wear_min", rpm="rotational
     raw = (F.lit(0.3) * (1 - t / 80.0)
            + F.lit(0.4) * (1 - F.least(w / 250.0, F.lit(1.0)))
            + F.lit(0.3) * (1 - F.greatest(r - 1400.0, F.lit(0.0)) / 600.0))
-    return 100.0 * clip(raw, 0.0, 1.0)
+    # least/greatest skip NULL, so a missing input must be caught before they run.
+    missing = t.isNull() | w.isNull() | r.isNull()
+    return F.when(missing, F.lit(None).cast("double")).otherwise(100.0 * clip(raw, 0.0, 1.0))
 
 
 def limit_violations(limits: dict = SENSOR_LIMITS, fields=PROCESS_SENSORS) -> Column:
