@@ -45,29 +45,65 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         long.unpersist()
 
 
+def order_statistics(df: DataFrame, column: str, ranks_for, groups: Sequence[str] = ()) -> dict:
+    """The value at 0-based rank(s) of ``column`` within each group: {(group values..., rank): value}.
+
+    ``ranks_for(n)`` gives the wanted ranks of a group with ``n`` non-null values.
+    """
+    groups = list(groups)
+    long = _long_form(df, [column], groups).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = long.groupBy("name", *groups).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
+                                                  F.max("v").alias("hi")).collect()
+        targets = _targets(stats, groups, lambda n: ranks_for(n))
+        _solve(df.sparkSession, long, groups, targets)
+        return {(*key[1:], rank): s["value"] for (key, rank), s in targets.items()}
+    finally:
+        long.unpersist()
+
+
+def _targets(stats, groups, ranks_for):
+    # state per (key, rank): candidate range lo..hi, rows known below lo, value once found
+    targets = {}
+    for r in stats:
+        key = (r["name"], *[r[g] for g in groups])
+        for rank in ranks_for(r["n"]):
+            targets[(key, rank)] = {"lo": r["lo"], "hi": r["hi"], "below": 0, "value": None, "lo_incl": True}
+            if r["lo"] == r["hi"]:
+                targets[(key, rank)]["value"] = r["lo"]
+    return targets
+
+
 def _exact_quantiles(df, long, columns, probs, groups):
     stats = long.groupBy("name", *groups).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
                                               F.max("v").alias("hi")).collect()
     spark = df.sparkSession
-    # target: key -> rank; state per (key, rank): lo, hi, below (rows known below lo), done value
-    targets = {}
+
+    def ranks_for(n):
+        out = set()
+        for p in probs:
+            h = (n - 1) * p
+            out |= {math.floor(h), math.ceil(h)}
+        return out
+
+    targets = _targets(stats, groups, ranks_for)
+    counts_by_key = {(r["name"], *[r[g] for g in groups]): r["n"] for r in stats}
+    _solve(spark, long, groups, targets)
+    out = {}
     for r in stats:
         key = (r["name"], *[r[g] for g in groups])
-        n = r["n"]
+        n = counts_by_key[key]
         for p in probs:
             h = (n - 1) * p
-            for rank in {math.floor(h), math.ceil(h)}:
-                targets[(key, rank)] = {"lo": r["lo"], "hi": r["hi"], "below": 0, "value": None,
-                                        "lo_incl": True}
-                if r["lo"] == r["hi"]:
-                    targets[(key, rank)]["value"] = r["lo"]
-    counts_by_key = {(r["name"], *[r[g] for g in groups]): r["n"] for r in stats}
+            a, b = targets[(key, math.floor(h))]["value"], targets[(key, math.ceil(h))]["value"]
+            out[(*key, p)] = a + (h - math.floor(h)) * (b - a)
+    return out
 
-    def open_targets():
-        return {t: s for t, s in targets.items() if s["value"] is None}
 
-    for _ in range(8):
-        pending = open_targets()
+def _solve(spark, long, groups, targets):
+
+    for _ in range(12):
+        pending = {t: s for t, s in targets.items() if s["value"] is None}
         if not pending:
             break
         # Ranges that are small enough are fetched; the rest are refined by a histogram.
@@ -78,15 +114,6 @@ def _exact_quantiles(df, long, columns, probs, groups):
             _fetch(spark, long, groups, small, targets)
         if large:
             _refine(spark, long, groups, large, targets)
-    out = {}
-    for r in stats:
-        key = (r["name"], *[r[g] for g in groups])
-        n = counts_by_key[key]
-        for p in probs:
-            h = (n - 1) * p
-            a, b = targets[(key, math.floor(h))]["value"], targets[(key, math.ceil(h))]["value"]
-            out[(*key, p)] = a + (h - math.floor(h)) * (b - a)
-    return out
 
 
 def _range_table(spark, groups, tids, targets):
