@@ -237,49 +237,66 @@ def predict_svm(model: dict, df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- nearest neighbours
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 7, features: Sequence[str] = PROCESS_SENSORS,
-                 max_rounds: int = 12) -> DataFrame:
-    """Vote of the k nearest training rows (Euclidean, standardised by training statistics; ties by uid).
-
-    Exact search with a grid: each round joins test rows to training rows of the
-    3^d cells around them (an equi-join on cell keys). A test row is settled once k
-    candidates lie within the cell width, since any row outside those cells is
-    farther; unsettled rows retry with a doubled width.
+def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, features: Sequence[str],
+                       group: str | None = None, exclude_self: bool = False, max_rounds: int = 12) -> DataFrame:
+    """Exact k nearest training rows of each test row: (uid, t_uid, t_label, dist, rank), ties by uid.
+
+    Both inputs carry ``uid``, ``label`` and the (already scaled) features. Search
+    uses a grid: each round joins test rows to training rows of the 3^d cells around
+    them (an equi-join on cell keys, plus ``group`` when given). A test row is
+    settled once k candidates lie within the cell width, since any row outside
+    those cells is farther; unsettled rows retry with a doubled width.
     """
-    row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
-                    *[F.stddev_pop(c).alias(f"s_{c}") for c in features], F.count(F.lit(1)).alias("n")).first()
-    z = {c: (F.col(c) - row[f"m_{c}"]) / (row[f"s_{c}"] or 1.0) for c in features}
+    g = [group] if group else []
     tr = train.select(F.col("uid").alias("t_uid"), F.col("label").alias("t_label"),
-                      *[z[c].alias(f"t_{c}") for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
-    te = test.select("uid", *[z[c].alias(f"q_{c}") for c in features])
+                      *[F.col(gc).alias(f"t_{gc}") for gc in g],
+                      *[F.col(c).alias(f"t_{c}") for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
+    n_train = tr.count()
     d = len(features)
     density = (2 * math.pi) ** (-d / 2)
-    width = (2.0 * k / (max(row["n"], 1) * density)) ** (1.0 / d)
+    width = (2.0 * k / (max(n_train, 1) * density)) ** (1.0 / d)
     offsets = F.array(*[F.lit(x) for x in range(-1, 2)])
     settled = None
-    pending = te
+    pending = test.select("uid", *g, *[F.col(c).alias(f"q_{c}") for c in features])
     for _ in range(max_rounds):
-        cell_t = [F.floor(F.col(f"t_{c}") / width).cast("long") for c in features]
-        t_cells = tr.select("*", F.array(*cell_t).alias("cell"))
+        t_cells = tr.select("*", F.array(*[F.floor(F.col(f"t_{c}") / width).cast("long") for c in features])
+                            .alias("cell"))
         q = pending
         for i, c in enumerate(features):
             q = q.withColumn(f"_o{i}", F.explode(offsets))
         q = q.select("*", F.array(*[(F.floor(F.col(f"q_{c}") / width) + F.col(f"_o{i}")).cast("long")
                                     for i, c in enumerate(features)]).alias("cell"))
-        pairs = q.join(t_cells, "cell").select(
+        cond = [q["cell"] == t_cells["cell"]] + [q[gc] == t_cells[f"t_{gc}"] for gc in g]
+        pairs = q.join(t_cells, cond).select(
             "uid", "t_uid", "t_label",
             F.sqrt(sum((F.col(f"q_{c}") - F.col(f"t_{c}")) ** 2 for c in features)).alias("dist"))
+        if exclude_self:
+            pairs = pairs.where(F.col("uid") != F.col("t_uid"))
         w = Window.partitionBy("uid").orderBy("dist", "t_uid")
-        top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-        ok = top.groupBy("uid").agg(F.count_if(F.col("dist") <= width).alias("_in"))
-        good = ok.where(F.col("_in") >= k).select("uid")
-        done = top.join(good, "uid", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        enough = top.groupBy("uid").agg(F.count_if(F.col("dist") <= width).alias("_in")).where(F.col("_in") >= k)
+        done = top.join(enough.select("uid"), "uid", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(good, "uid", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        pending = pending.join(enough.select("uid"), "uid", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         if pending.limit(1).count() == 0:
             break
         width *= 2
-    votes = settled.groupBy("uid", "t_label").agg(F.count(F.lit(1)).alias("votes"))
+    return settled
+
+
+def standardise(train: DataFrame, others: Sequence[DataFrame], features: Sequence[str]):
+    """Scale features by the training mean and population deviation (NULL read as 0 beforehand)."""
+    row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
+                    *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
+    z = {c: (F.col(c) - row[f"m_{c}"]) / (row[f"s_{c}"] or 1.0) for c in features}
+    return [df.withColumns(z) for df in (train, *others)]
+
+
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 7, features: Sequence[str] = PROCESS_SENSORS) -> DataFrame:
+    """Vote of the k nearest standardised training rows; the most frequent label wins, ties alphabetical."""
+    tr, te = standardise(train, [test], features)
+    nb = nearest_neighbours(tr, te, k, features)
+    votes = nb.groupBy("uid", "t_label").agg(F.count(F.lit(1)).alias("votes"))
     wv = Window.partitionBy("uid").orderBy(F.desc("votes"), "t_label")
     return (votes.withColumn("_r", F.row_number().over(wv)).where("_r = 1")
             .select("uid", F.col("t_label").alias("predicted_fault"), F.col("votes").cast("int").alias("votes")))
