@@ -41,6 +41,32 @@ def model_frame(readings: DataFrame, features: Sequence[str] = FEATURES) -> Data
                     *[F.when(F.col(c).isNull() | F.isnan(c), 0.0).otherwise(F.col(c)).alias(c) for c in features])
 
 
+def sized(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """The frame persisted in about ceil(rows / rows_per_partition) partitions.
+
+    Iterative learners launch one Spark job per pass; on a small training set
+    most of that time is per-task overhead, on a large one the partitions stay
+    bounded in size, so the count follows the data either way.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    if parts == have:
+        return df
+    out = df.coalesce(parts) if parts < have else df.repartition(parts)
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    df.unpersist()
+    return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core: a forest grows many trees per pass, so its passes are compute-bound."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _round_half_up(x: float) -> int:
     return int(math.floor(x + 0.5))
 
@@ -139,7 +165,7 @@ def fit_forest(train: DataFrame, trees: int = DEFAULTS.forest_trees, depth: int
                                 seed=seed, **params)
     if weight:
         rf.setWeightCol(weight)
-    return Pipeline(stages=[_indexer(), _assembler(features), rf]).fit(train)
+    return Pipeline(stages=[_indexer(), _assembler(features), rf]).fit(spread(train))
 
 
 def fit_gbt(train: DataFrame, stages: int = 100, depth: int = 5, rate: float = 0.1, seed: int = DEFAULTS.seed,
@@ -151,8 +177,15 @@ def fit_gbt(train: DataFrame, stages: int = 100, depth: int = 5, rate: float = 0
 
 
 def fit_logistic(train: DataFrame, iterations: int = 500, weight: str | None = "weight",
-                 features: Sequence[str] = FEATURES) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="scaled", labelCol="label_idx", family="multinomial", maxIter=iterations)
+                 features: Sequence[str] = FEATURES, c: float = 1.0) -> PipelineModel:
+    """Multinomial logistic regression on standardised features with an L2 penalty of inverse strength ``c``.
+
+    A penalty 1/2 |w|^2 next to c times the summed (weighted) loss equals Spark's
+    mean loss plus regParam/2 |w|^2 with regParam = 1 / (c * n).
+    """
+    n = train.count()
+    lr = LogisticRegression(featuresCol="scaled", labelCol="label_idx", family="multinomial", maxIter=iterations,
+                            regParam=1.0 / (c * max(n, 1)))
     if weight:
         lr.setWeightCol(weight)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)

@@ -18,7 +18,7 @@ from plantpulse.plans.readings import output_folder, readings
 def labelled(spark: SparkSession, base: str) -> DataFrame:
     """The model frame of the reading log (one row per uid) with its 80/20 split and balanced weights."""
     frame = ml.model_frame(readings(spark, base))
-    return ml.class_weights(ml.stratified_split(frame)).persist(StorageLevel.MEMORY_AND_DISK)
+    return ml.sized(ml.class_weights(ml.stratified_split(frame)))
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
@@ -105,8 +105,7 @@ def ensemble_vote(spark: SparkSession, base: str, soft: bool = True) -> DataFram
 
 def cross_validate(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:
     """Stratified k-fold accuracy, macro F1 and weighted F1 of the balanced forest: mean and deviation."""
-    frame = ml.class_weights(ml.stratified_folds(ml.model_frame(readings(spark, base)), folds))
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame = ml.sized(ml.class_weights(ml.stratified_folds(ml.model_frame(readings(spark, base)), folds)))
     scores = []
     for f in range(folds):
         model = ml.fit_forest(frame.where(F.col("fold") != f))
