@@ -162,6 +162,8 @@ def _assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
 def fit_forest(train: DataFrame, trees: int = DEFAULTS.forest_trees, depth: int = DEFAULTS.forest_depth,
                seed: int = DEFAULTS.seed, weight: str | None = "weight", features: Sequence[str] = FEATURES,
                **params) -> PipelineModel:
+    # More memory per pass and cached node ids cut the number of passes over the data for deep forests.
+    params = {"maxMemoryInMB": 1024, "cacheNodeIds": True, **params}
     rf = RandomForestClassifier(featuresCol="features", labelCol="label_idx", numTrees=trees, maxDepth=depth,
                                 seed=seed, **params)
     if weight:
