@@ -148,6 +148,37 @@ def pca_variance(spark: SparkSession, base: str, target: float = 0.9) -> DataFra
                                  "component int, variance_ratio double, cumulative double, n_for_90 int")
 
 
+def _principal_axes(r: DataFrame, cols: list[str]):
+    """Means, deviations and eigen-decomposition of the correlation matrix (a small d x d table)."""
+    aggs = [F.covar_pop(a, b).alias(f"{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    row = r.agg(*aggs, *[F.avg(c).alias(f"m_{c}") for c in cols]).first()
+    cov = np.zeros((len(cols), len(cols)))
+    for i in range(len(cols)):
+        for j in range(i, len(cols)):
+            cov[i, j] = cov[j, i] = row[f"{i}_{j}"] or 0.0
+    sd = np.sqrt(np.diag(cov))
+    sd[sd == 0] = 1.0
+    vals, vecs = np.linalg.eigh(cov / np.outer(sd, sd))
+    order = np.argsort(vals)[::-1]
+    vecs = vecs[:, order]
+    # Fix each axis's sign: its largest loading is positive.
+    vecs = vecs * np.sign(vecs[np.argmax(np.abs(vecs), axis=0), range(vecs.shape[1])])
+    return [row[f"m_{c}"] for c in cols], sd, vals[order], vecs
+
+
+def pca_projection(spark: SparkSession, base: str, components: int = 2) -> DataFrame:
+    """Every complete reading projected on the first principal axes of the standardised sensors, with its fault type."""
+    cols = list(SENSOR_DOUBLES)
+    r = ml.model_frame(readings(spark, base), cols).select("uid", "label")
+    full = readings(spark, base).dropna(subset=cols).select("uid", *cols)
+    means, sd, _, vecs = _principal_axes(full, cols)
+    z = [(F.col(c) - means[i]) / float(sd[i]) for i, c in enumerate(cols)]
+    pcs = [sum((z[i] * float(vecs[i, k]) for i in range(len(cols))), F.lit(0.0)).alias(f"pc{k + 1}")
+           for k in range(components)]
+    return full.select("uid", *pcs).join(r, "uid").select("uid", F.col("label").alias("fault_type"),
+                                                           *[f"pc{k + 1}" for k in range(components)])
+
+
 def learning_curve(spark: SparkSession, base: str, steps: int = 10, gap: float = 0.05) -> DataFrame:
     """Training and validation macro F1 of the forest on nested hash samples of 10% to 100% of the training rows."""
     data = labelled(spark, base).withColumn("_u", ml.hash_unit(7, "uid", F.lit("curve")))
