@@ -74,32 +74,31 @@ def knn_classify(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
     return ml.knn_classify(train, test, k)
 
 
-def ensemble_vote(spark: SparkSession, base: str, soft: bool = True) -> DataFrame:
-    """Soft (mean probability) or hard (majority) vote of forest, boosting, logistic, kernel machine and kNN."""
+def ensemble_vote(spark: SparkSession, base: str, soft: bool = True, parallelism: int = 5,
+                  out: str | None = None) -> DataFrame:
+    """Soft (mean probability) or hard (majority) vote of forest, boosting, logistic, kernel machine and kNN.
+
+    The five models are fitted side by side on the 80% training split; each one's
+    probabilities for every reading are written, then combined.
+    """
+    from plantpulse.operators import selection as S
+    out = out or output_folder(spark, "ensemble_vote", base)
     data = labelled(spark, base)
+    labels = sorted(r["label"] for r in data.select("label").distinct().collect())
     train = data.where(F.col("split") == "train")
-    forest = ml.fit_forest(train)
-    labels = ml.labels_of(forest)
-    probs = [ml.probabilities(forest, data), ml.probabilities(ml.fit_gbt(train), data),
-             ml.probabilities(ml.fit_logistic(train), data)]
-    svm = ml.fit_svm(train)
-    probs.append(ml.predict_svm(svm, data).select("uid", "label", "probs"))
-    knn = ml.knn_classify(train, data, 7)
-    arr = F.array(*[F.when(F.col("predicted_fault") == lab, F.col("votes") / 7.0).otherwise(0.0) for lab in labels])
-    probs.append(knn.join(data.select("uid", "label"), "uid").select("uid", "label", arr.alias("probs")))
-    stacked = probs[0].withColumnRenamed("probs", "p0")
-    for i, p in enumerate(probs[1:], start=1):
-        stacked = stacked.join(p.select("uid", F.col("probs").alias(f"p{i}")), "uid")
-    cols = [F.col(f"p{i}") for i in range(len(probs))]
-    if soft:
-        mean = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)),
-                           lambda j: sum((F.element_at(c, j + 1) for c in cols), F.lit(0.0)) / len(cols))
-        return ml.decode(stacked.select("uid", "label", mean.alias("probs")), labels).select(
-            "uid", "predicted_fault", F.col("fault_confidence").alias("probability"))
-    votes = F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)),
-                        lambda j: sum((F.when(F.array_position(c, F.array_max(c)) == j + 1, 1.0).otherwise(0.0)
-                                       for c in cols), F.lit(0.0)) / len(cols))
-    return ml.decode(stacked.select("uid", "label", votes.alias("probs")), labels).select(
+
+    def fit(name):
+        def go():
+            S.fit_predict(name, train, data, labels).write.mode("overwrite").parquet(
+                os.path.join(out, "probabilities", f"model={name}"))
+        return go
+
+    S.run_parallel([fit(n) for n in S.BASE_MODELS], parallelism)
+    probs = spark.read.parquet(os.path.join(out, "probabilities")).withColumn("fold", F.lit(0)).join(
+        data.select("uid", "label"), "uid")
+    kind = "soft_vote" if soft else "hard_vote"
+    voted = S.votes(probs, S.BASE_MODELS, labels).where(F.col("model") == kind)
+    return ml.decode(voted.select("uid", "label", "probs"), labels).select(
         "uid", "predicted_fault", F.col("fault_confidence").alias("probability"))
 
 
