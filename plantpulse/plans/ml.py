@@ -178,18 +178,25 @@ def pca_projection(spark: SparkSession, base: str, components: int = 2) -> DataF
                                                            *[f"pc{k + 1}" for k in range(components)])
 
 
-def learning_curve(spark: SparkSession, base: str, steps: int = 10, gap: float = 0.05) -> DataFrame:
+def learning_curve(spark: SparkSession, base: str, steps: int = 10, gap: float = 0.05,
+                   parallelism: int = 4) -> DataFrame:
     """Training and validation macro F1 of the forest on nested hash samples of 10% to 100% of the training rows."""
     data = labelled(spark, base).withColumn("_u", ml.hash_unit(7, "uid", F.lit("curve")))
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    rows = []
-    for i in range(1, steps + 1):
-        frac = i / steps
-        part = train.where(F.col("_u") < frac)
-        model = ml.fit_forest(part)
-        tr = ml.macro_f1(ml.predict(model, part))["f1_macro"]
-        va = ml.macro_f1(ml.predict(model, test))["f1_macro"]
-        rows.append((frac, part.count(), tr, va))
+    from plantpulse.operators.selection import run_parallel
+
+    def point(i):
+        def go():
+            frac = i / steps
+            part = train.where(F.col("_u") < frac)
+            model = ml.fit_forest(part)
+            tr = ml.macro_f1(ml.predict(model, part))["f1_macro"]
+            va = ml.macro_f1(ml.predict(model, test))["f1_macro"]
+            return frac, part.count(), tr, va
+        return go
+
+    # The ten fits are independent; they run side by side as separate Spark jobs.
+    rows = run_parallel([point(i) for i in range(1, steps + 1)], parallelism)
     final_gap = rows[-1][2] - rows[-1][3]
     return spark.createDataFrame([(*r, final_gap > gap) for r in rows],
                                  "fraction double, train_rows bigint, train_f1 double, validation_f1 double, "
