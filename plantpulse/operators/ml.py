@@ -296,14 +296,25 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, features: Sequ
     sizes = sizes.withColumn("_w0", F.pow(F.lit(2.0 * k) / (F.col("_gn") * density), 1.0 / d))
     need = F.least(F.lit(k), F.col("_gn") - (1 if exclude_self else 0))
     sizes = sizes.withColumn("_need", need).where(F.col("_need") > 0)
+    # Among training rows at the very same point only the k (k+1 if a query may be one of them) smallest
+    # uids can ever be chosen, so each point keeps just those: first per salted slice of the point, then
+    # per point, so a point shared by millions of rows is never gathered in one task.
+    keep = k + (1 if exclude_self else 0)
+    point = [*[f"_tg_{gc}" for gc in g], *[f"t_{c}" for c in features]]
+    tr = tr.withColumn("_s", F.pmod(F.xxhash64("t_uid"), F.lit(64)))
+    for part in (point + ["_s"], point):
+        tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy("t_uid"))).where(
+            F.col("_r") <= keep).drop("_r")
+    tr = tr.drop("_s")
     if g:
         tr_w = tr.join(sizes.select(f"_tg_{group}", "_w0"), f"_tg_{group}")
         pending = test.select("uid", *g, *[F.col(c).alias(f"q_{c}") for c in features]).join(
             sizes.select(F.col(f"_tg_{group}").alias(group), "_w0", "_need"), group)
     else:
-        tr_w = tr.crossJoin(F.broadcast(sizes.select("_w0")))
-        pending = test.select("uid", *[F.col(c).alias(f"q_{c}") for c in features]).crossJoin(
-            F.broadcast(sizes.select("_w0", "_need")))
+        one = sizes.first()
+        tr_w = tr.withColumn("_w0", F.lit(one["_w0"]))
+        pending = test.select("uid", *[F.col(c).alias(f"q_{c}") for c in features]).withColumns(
+            {"_w0": F.lit(one["_w0"]), "_need": F.lit(one["_need"])})
     tr_w = tr_w.persist(StorageLevel.MEMORY_AND_DISK)
     pending = pending.checkpoint()
     offsets = F.array(*[F.lit(x) for x in range(-1, 2)])
