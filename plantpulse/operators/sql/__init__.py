@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return, used to test them.
+"""SQL (DuckDB dialect) stating what several queries return, used to test them.
 
 Each file is named for the query it describes and runs over the store tables
 registered as views under their own names.

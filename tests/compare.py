@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows as multisets, with a float tolerance."""
+"""Comparing Spark results with expected rows as multisets, with a float tolerance."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fleet reports against their reference SQL on the sf0.01 tables."""
+"""Fleet reports against the SQL each one equals, on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def con(small):
 
 
 @pytest.mark.parametrize("name", FLEET)
-def test_matches_reference_sql(spark, small, con, name):
+def test_matches_expected_sql(spark, small, con, name):
     df = getattr(plans, name)(spark, small)
     got = df.collect()
     want = con.execute(refsql.load(name)).fetchall()
