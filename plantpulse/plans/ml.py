@@ -204,7 +204,7 @@ def learning_curve(spark: SparkSession, base: str, steps: int = 10, gap: float =
 
 
 def permutation_selection(spark: SparkSession, base: str, repeats: int = 5, keep: int = 15,
-                          bucket_rows: int = 2000) -> DataFrame:
+                          bucket_rows: int = 2000, parallelism: int = 8) -> DataFrame:
     """Mean and deviation of the hold-out macro-F1 drop when each feature is shuffled, best first.
 
     A shuffle is a cyclic shift of the feature's values within random buckets of
@@ -218,10 +218,10 @@ def permutation_selection(spark: SparkSession, base: str, repeats: int = 5, keep
     base_f1 = ml.macro_f1(ml.predict(model, test))["f1_macro"]
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     buckets = max(1, round(test.count() / bucket_rows))
-    rows = []
-    for feat in ml.FEATURES:
-        drops = []
-        for rep in range(repeats):
+    from plantpulse.operators.selection import run_parallel
+
+    def drop(feat, rep):
+        def go():
             b = (ml.hash_unit(rep, "uid", F.lit(feat)) * buckets).cast("int")
             w = Window.partitionBy("_b").orderBy("_k", "uid")
             shuffled = (test.withColumns({"_b": b, "_k": ml.hash_unit(rep + 1000, "uid", F.lit(feat))})
@@ -229,8 +229,14 @@ def permutation_selection(spark: SparkSession, base: str, repeats: int = 5, keep
                                                      F.first(feat).over(w.rowsBetween(Window.unboundedPreceding,
                                                                                       Window.unboundedFollowing))))
                         .drop("_b", "_k"))
-            drops.append(base_f1 - ml.macro_f1(ml.predict(model, shuffled))["f1_macro"])
-        rows.append((feat, float(np.mean(drops)), float(np.std(drops))))
+            return feat, base_f1 - ml.macro_f1(ml.predict(model, shuffled))["f1_macro"]
+        return go
+
+    # Each shuffled scoring is an independent job; they run side by side.
+    drops = {}
+    for feat, d in run_parallel([drop(f, r) for f in ml.FEATURES for r in range(repeats)], parallelism):
+        drops.setdefault(feat, []).append(d)
+    rows = [(feat, float(np.mean(drops[feat])), float(np.std(drops[feat]))) for feat in ml.FEATURES]
     rows.sort(key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(f, m, s, i + 1, i < keep) for i, (f, m, s) in enumerate(rows)],
                                  "feature string, mean_drop double, std_drop double, rank int, kept boolean")
