@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantpulse.llm import packing, source_mix, url_rules, warc
+from plantpulse.llm import (embedding_dedup, fingerprints, language_id, minhash_dedup, packing, page_text, repeated_text,
+                            source_mix, url_rules, warc)
 from plantpulse.llm.tables import read
 
 # Host, path and verdict of the url rules.
@@ -14,6 +16,22 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that occur more than once."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs, keep_text=False)
+
+
+def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, with their likeness."""
+    return fingerprints.fingerprint_edits(read(spark, sf_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return minhash_dedup.near_duplicates(read(spark, sf_dir, "documents"), words=2).drop("row")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return source_mix.mix_sources(read(spark, sf_dir, "documents"))[0]
@@ -26,6 +44,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.read_bundles(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return embedding_dedup.near_vectors(read(spark, sf_dir, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2,048 ids."""
     ranks = packing.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
@@ -37,3 +60,15 @@ def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read(spark, sf_dir, "pages").select("page_id", "url")
     return (url_rules.match_rules(pages, url_rules.rule_table(spark, URL_RULES))
             .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def main_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of each page."""
+    return page_text.main_texts(read(spark, sf_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
+    found = language_id.identify_language(read(spark, sf_dir, "documents").select("doc_id", "text", "lang"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
