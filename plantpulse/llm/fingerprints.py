@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.llm.arrays import BYTE_VALUES, chunks, hash_runs, mix, powers, text_bytes
+from plantpulse.session import ship_package
 
 LEVELS = 3
 SIZE = 64  # phrase names kept per fingerprint
@@ -126,6 +127,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     that share a doc_id follow each other by text. Equal texts have equal
     fingerprints; a single document is its own successor.
     """
+    ship_package(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantpulse.llm.arrays import mix, signed
+from plantpulse.session import ship_package
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -258,6 +259,7 @@ def identify_language(docs: DataFrame, learn_from: Column | None = None, docs_pe
     and so does every text if there is nothing to learn from. Existing columns of
     those names are replaced; repeated rows are scored one by one.
     """
+    ship_package(docs.sparkSession)
     model = fit_models(docs if learn_from is None else docs.where(learn_from), docs_per_language)
     if model is None:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "cross_entropy": F.lit(0.0),

@@ -83,11 +83,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     documents. Without any words, nothing is taken.
     """
     sized = written(docs.select(F.col(key).alias("id"), "source", word_count(F.col("text")).alias("size"),
-                                F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("row")), "source_mix")
+                                F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("entry")), "source_mix")
     targets = written(source_targets(sized, weights, repeats), "source_mix")
     total = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(slots)))
     blocks = targets.select(F.col("source").alias("of"), "source_size", "target", total.alias("block"), "total")
-    placed = (running_total(sized, ["source"], ["id", "content", "row"], F.col("size"), "since")
+    placed = (running_total(sized, ["source"], ["id", "content", "entry"], F.col("size"), "since")
               .join(F.broadcast(blocks) if targets.count() <= 100_000 else blocks, F.col("source").eqNullSafe(F.col("of"))))
     block = F.col("block")
     parts = (placed.where("size > 0")
@@ -101,9 +101,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     turns = (turns.where((F.col("slot") * block < F.col("total")) & (F.col("turn") < F.col("n") * repeats))
              .select("slot", F.struct("source").alias("own"), (F.col("turn") % F.col("n")).alias("nth")))
     pieces = (parts.withColumn("own", F.struct("source")).join(turns, ["own", "nth"])
-              .select("slot", "row", F.col("id").alias(key), "source", "from_word", "to_word"))
-    taken = pieces.groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    result = (placed.join(taken, "row", "left")
+              .select("slot", "entry", F.col("id").alias(key), "source", "from_word", "to_word"))
+    taken = pieces.groupBy("entry").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+    result = (placed.join(taken, "entry", "left")
               .select(F.col("id").alias(key), "source", "size", "source_size", "target",
                       F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
-    return result, pieces.drop("row")
+    return result, pieces.drop("entry")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantpulse.session import run_folder
+from plantpulse.session import ensure_utc, run_folder, ship_package
+from plantpulse.sources.tables import table_path
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back, so that lost executors cost no recomputation."""
+    ship_package(df.sparkSession)
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -91,8 +93,6 @@ def in_blocks(df: DataFrame, group: str, size: str, member: str, most: int) -> D
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A collection table by its name under the folder ``sf_dir``."""
-    from plantpulse.session import ensure_utc, ship_package
-    from plantpulse.sources.tables import table_path
     ensure_utc(spark)
     ship_package(spark)
     return spark.read.parquet(table_path(sf_dir, name))
