@@ -48,7 +48,6 @@ def code_points(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     ends = np.flatnonzero(cp == 0)
     cp = np.where(letters()[cp], cp, 0)
     keep = cp != 0
-    keep[0] = True
     keep[1:] |= cp[:-1] != 0
     count = np.concatenate([[0], np.cumsum(keep)])
     offsets = count[np.concatenate([[0], ends + 1])]
@@ -186,8 +185,10 @@ class CharacterModels:
                 size += len(texts[j] or "")
                 j += 1
             cp, offsets, n[i:j] = code_points(texts[i:j])
-            sums = np.add.reduceat(self.log_probabilities(cp, offsets), offsets[:-1], axis=0, dtype=np.float64)
-            out[i:j] = -sums / np.diff(offsets)[:, None]
+            some = np.flatnonzero(np.diff(offsets))
+            if len(some):
+                sums = np.add.reduceat(self.log_probabilities(cp, offsets), offsets[some], axis=0, dtype=np.float64)
+                out[i + some] = -sums / np.diff(offsets)[some, None]
             i = j
         return out, n
 
