@@ -131,7 +131,7 @@ def _linked_to_centre(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_between(parts: np.ndarray, sets: list[np.ndarray], percent: int) -> set[tuple[int, int]]:
-    """Pairs of different parts that hold two linked sets, by exact intersection sizes."""
+    """Joins parts that hold linked sets, by exact intersection sizes: each part with the smallest one that it reaches."""
     largest = np.bincount(np.unique(parts, return_inverse=True)[1])
     labels = np.unique(parts)
     rest = np.flatnonzero(parts != labels[largest.argmax()])
@@ -151,8 +151,16 @@ def _links_between(parts: np.ndarray, sets: list[np.ndarray], percent: int) -> s
         both += held[rest] @ held.T
     linked = (100 * both >= percent * (size[rest][:, None] + size[None] - both)) & (parts[rest][:, None] != parts[None])
     x, y = np.nonzero(linked)
-    x, y = parts[rest[x]], parts[y]
-    return set(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist()))
+    x, y = np.searchsorted(labels, parts[rest[x]]), np.searchsorted(labels, parts[y])
+    reach = np.arange(len(labels))
+    while len(x):
+        low = np.minimum(reach[x], reach[y])
+        if (low == reach[x]).all() and (low == reach[y]).all():
+            break
+        np.minimum.at(reach, x, low)
+        np.minimum.at(reach, y, low)
+    moved = np.flatnonzero(reach != np.arange(len(labels)))
+    return set(zip(labels[moved].tolist(), labels[reach[moved]].tolist()))
 
 
 def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
