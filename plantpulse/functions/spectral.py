@@ -39,8 +39,7 @@ def butterworth_bandpass_gain(freqs: np.ndarray, fs: float, low: float, high: fl
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = (w * w - w0sq) / (w * bw)
     ratio = np.where(w == 0, np.inf, ratio)
-    gain = 1.0 / (1.0 + ratio ** (2 * order))
-    return gain ** 2
+    return 1.0 / (1.0 + ratio ** (2 * order))
 
 
 def envelope(x: np.ndarray, fs: float, low: float = 2000.0, high: float = 8000.0, order: int = 4) -> np.ndarray:

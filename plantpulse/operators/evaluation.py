@@ -98,8 +98,9 @@ def _curve(pairs: DataFrame, kind: str) -> DataFrame:
         trap = (F.col("fp_here") / F.col("N")) * (2 * F.col("tp") - F.col("tp_here")) / (2 * F.col("P"))
         pts = cum.select(F.col("score").alias("threshold"), F.when(defined, fpr).alias("fpr"),
                          F.when(defined, tpr).alias("tpr"), F.when(defined, trap).alias("_t"))
-        first = pts.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0, 0.0)],
-                                                 "threshold double, fpr double, tpr double, _t double")
+        origin = F.when(defined, F.lit(0.0))  # no curve, and no area, while a class is absent
+        first = per.agg(F.sum("tp_here").alias("P"), F.sum("fp_here").alias("N")).select(
+            F.lit(float("inf")).alias("threshold"), origin.alias("fpr"), origin.alias("tpr"), origin.alias("_t"))
         allp = pts.unionByName(first)
         return (allp.withColumn("auc", F.sum("_t").over(Window.partitionBy(F.lit(0))))
                 .select("threshold", "fpr", "tpr", "auc").orderBy(F.desc("threshold")))

@@ -10,40 +10,38 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions import columns as C
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; any other fault is raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append the rows whose key is not yet in the table at ``path``; returns the rows added."""
-    if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
-        new = rows.join(existing, key, "left_anti")
-    else:
-        new = rows
+    existing = read_written(spark, path)
+    new = rows if existing is None else rows.join(existing.select(*key), key, "left_anti")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     new.write.mode("append").parquet(path)
     return new
 
 
 def register_assets(assets: DataFrame, inspections: DataFrame) -> DataFrame:
-    """The asset register after inserting every asset id named by inspections and not yet registered."""
-    reg = assets.select("asset_id", "asset_name", "asset_type", "location")
+    """The asset register, with all its columns, after inserting every asset id named by inspections and not yet registered."""
     cand = (inspections.select("asset_id").where(F.col("asset_id").isNotNull()).distinct()
-            .join(reg.select("asset_id"), "asset_id", "left_anti"))
-    new = cand.select("asset_id", F.col("asset_id").alias("asset_name"), F.lit(None).cast("string").alias("asset_type"),
-                      F.lit(None).cast("string").alias("location"))
-    return reg.unionByName(new)
+            .join(assets.select("asset_id"), "asset_id", "left_anti"))
+    new = cand.select("asset_id", F.col("asset_id").alias("asset_name"))
+    return assets.unionByName(new, allowMissingColumns=True)
 
 
 def classify_facts(batch: DataFrame, assets: DataFrame, key: str = "inspection_id") -> DataFrame:
@@ -73,9 +71,13 @@ def new_assets_for(readings: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def scores_for_load(scored: DataFrame) -> DataFrame:
-    """One store score per scored reading; missing scores load as 0 with status 'Unknown'."""
+    """One store score per scored reading; missing scores load as 0 with status 'Unknown'.
+
+    The store numbers its own scores from 0 up, so loaded ones take the negative
+    numbers that follow from the reading's uid.
+    """
     return scored.select(
-        F.col("uid").alias("score_id"), "asset_id", F.col("inspection_id"),
+        (-1 - F.col("uid")).alias("score_id"), "asset_id", F.col("inspection_id"),
         F.col("recorded_at").alias("score_date"),
         F.coalesce("health_score", F.lit(0.0)).alias("health_score"),
         F.when(F.col("health_score").isNull(), "Unknown").otherwise(F.col("health_status")).alias("health_status"),

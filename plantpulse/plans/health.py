@@ -25,13 +25,13 @@ def _forest(spark: SparkSession, frame: DataFrame, out: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit (and save) the isolation forest on complete readings and score every reading."""
     out = out or output_folder(spark, "anomaly_scores", base)
-    r = readings(spark, base).select("uid", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", *PROCESS_SENSORS)
     return anomaly.score(r, _forest(spark, r, out), PROCESS_SENSORS).select("uid", "anomaly_score")
 
 
 def contamination_sweep(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or output_folder(spark, "contamination_sweep", base)
-    r = readings(spark, base).select("uid", "machine_failure", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", "machine_failure", *PROCESS_SENSORS)
     return anomaly.contamination_sweep(anomaly.score(r, _forest(spark, r, out), PROCESS_SENSORS))
 
 
@@ -46,7 +46,7 @@ def score_health(spark: SparkSession, frame: DataFrame, out: str) -> DataFrame:
 
 def health_scoring_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or output_folder(spark, "health_scoring_run", base)
-    r = readings(spark, base).select("uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
     return score_health(spark, r, out).select(
         "uid", "asset_id", "rms", "kurtosis", "crest_factor", "anomaly_score", "rms_score", "kurtosis_score",
         "crest_score", "health_score", "health_status", "recommendation")

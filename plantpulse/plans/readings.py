@@ -26,16 +26,19 @@ def output_folder(spark: SparkSession, job: str, base: str) -> str:
     return os.path.join(checkpoint_root(spark), "plantpulse-out", job, tag)
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """The reading log with one row per uid, the latest delivery."""
-    return cleaning.latest_delivery(Store(spark, base).sensor_log)
+def readings(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The reading log with one row per uid, the latest delivery; only ``columns`` are read if some are named."""
+    log = Store(spark, base).sensor_log
+    if not columns:
+        return cleaning.latest_delivery(log)
+    return cleaning.latest_delivery(log.select(*dict.fromkeys(["uid", "ingested_at", *columns]))).select(*columns)
 
 
 def ingest_sensor_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Read the log with its declared schema, keep the latest delivery per uid, check limits,
     write accepted readings and a quarantine (overwriting a previous run) and return both."""
     out = out or output_folder(spark, "ingest_sensor_log", base)
-    checked = cleaning.check_ranges(readings(spark, base).select(*RAW_COLUMNS, "inspection_id"))
+    checked = cleaning.check_ranges(readings(spark, base, *RAW_COLUMNS, "inspection_id"))
     checked = checked.withColumnRenamed("ok", "valid")
     checked.where("valid").write.mode("overwrite").parquet(os.path.join(out, "readings"))
     checked.where("NOT valid").write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
@@ -61,18 +64,18 @@ def impute_missing(spark: SparkSession, base: str, strategy: str = "median") ->
 
 
 def forward_fill(spark: SparkSession, base: str) -> DataFrame:
-    r = readings(spark, base).select("uid", "asset_id", "recorded_at", *SENSOR_DOUBLES)
+    r = readings(spark, base, "uid", "asset_id", "recorded_at", *SENSOR_DOUBLES)
     return windows.forward_fill(r, SENSOR_DOUBLES).select("uid", "asset_id", "recorded_at", *SENSOR_DOUBLES)
 
 
 def flag_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
-    r = readings(spark, base).select("uid", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", *PROCESS_SENSORS)
     return cleaning.flag_outliers_iqr(r, PROCESS_SENSORS, 3.0).select("uid", "is_outlier")
 
 
 def scale_minmax(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or output_folder(spark, "scale_minmax", base)
-    r = readings(spark, base).select("uid", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", *PROCESS_SENSORS)
     stats = cleaning.fit_minmax(r)
     cleaning.save_stats(spark, stats, os.path.join(out, "minmax_stats"))
     return cleaning.apply_minmax(r, stats)
@@ -80,7 +83,7 @@ def scale_minmax(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 def scale_standard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or output_folder(spark, "scale_standard", base)
-    r = readings(spark, base).select("uid", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", *PROCESS_SENSORS)
     stats = cleaning.fit_standard(r)
     cleaning.save_stats(spark, stats, os.path.join(out, "standard_stats"))
     return cleaning.apply_standard(r, stats)
@@ -92,11 +95,11 @@ def derive_tabular_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def proxy_vibration(spark: SparkSession, base: str) -> DataFrame:
-    r = readings(spark, base).select("uid", "rotational_speed_rpm", "torque_Nm")
+    r = readings(spark, base, "uid", "rotational_speed_rpm", "torque_Nm")
     return cleaning.proxy_vibration(r).select("uid", "rms", "kurtosis", "crest_factor")
 
 
-def validate_table(spark: SparkSession, base: str, fail: bool = False) -> DataFrame:
+def validate_table(spark: SparkSession, base: str, fail: bool = True) -> DataFrame:
     s = Store(spark, base)
     report = (cleaning.validate_table("sensor_log", s.sensor_log,
                                       ["uid", "asset_id", "recorded_at", *PROCESS_SENSORS])
@@ -120,11 +123,11 @@ def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_features(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.cross_features(readings(spark, base).select("uid", *PROCESS_SENSORS))
+    return cleaning.cross_features(readings(spark, base, "uid", *PROCESS_SENSORS))
 
 
 def rolling_sensor_features(spark: SparkSession, base: str) -> DataFrame:
-    r = readings(spark, base).select("uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
     out = windows.rolling_stats(r, PROCESS_SENSORS, 50)
     return out.select("uid", "asset_id", "recorded_at",
                       *[f"{c}_roll_{s}" for c in PROCESS_SENSORS for s in ("mean", "std", "max")])
@@ -135,7 +138,7 @@ def rolling_multi(spark: SparkSession, base: str) -> DataFrame:
 
 
 def physical_features(spark: SparkSession, base: str) -> DataFrame:
-    r = readings(spark, base).select("uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
+    r = readings(spark, base, "uid", "asset_id", "recorded_at", *PROCESS_SENSORS)
     return windows.physical_features(r)
 
 

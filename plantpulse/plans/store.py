@@ -23,7 +23,7 @@ def register_assets(spark: SparkSession, base: str, out: str | None = None) -> D
     reg = ST.register_assets(s.assets, s.inspections)
     path = os.path.join(out, "assets")
     reg.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("asset_id", "asset_name", "asset_type", "location")
 
 
 def append_facts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -77,14 +77,20 @@ def read_vibration_files(spark: SparkSession, base: str) -> DataFrame:
 def alert_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Alerts warranted by the latest scores and the store's sent log, written once to the outbox.
 
-    The returned rows are every alert due against the store's log; the outbox and
-    the run's sent log only receive the ones not written by an earlier run.
+    The returned rows are every alert due against the store's log. The outbox and the
+    sent log only receive those of assets that no earlier run alerted on that date.
     """
     out = out or output_folder(spark, "alert_run", base)
     s = Store(spark, base)
     due = A.alert_outbox(A.select_alerts(s.health_scores, s.assets, s.alert_log))
-    ST.append_new(spark, due, os.path.join(out, "outbox"), ["asset_id", "channel", "score_id"])
-    sent = due.select("asset_id", F.col("score_date").alias("sent_at"), "channel", "priority", "health_status",
+    sent_days = s.alert_log.select("asset_id", "sent_at")
+    earlier = ST.read_written(spark, os.path.join(out, "alert_log_added"))
+    if earlier is not None:
+        sent_days = sent_days.unionByName(earlier.select("asset_id", "sent_at"))
+    fresh = A.alert_outbox(A.select_alerts(s.health_scores, s.assets, sent_days)).persist()
+    fresh.count()  # taken before the log it depends on grows
+    ST.append_new(spark, fresh, os.path.join(out, "outbox"), ["asset_id", "channel", "score_id"])
+    sent = fresh.select("asset_id", F.col("score_date").alias("sent_at"), "channel", "priority", "health_status",
                       "subject")
     ST.append_new(spark, sent, os.path.join(out, "alert_log_added"), ["asset_id", "sent_at", "channel"])
     return due.select("asset_id", "channel", "priority", "health_status", "health_score", "subject", "score_date")
@@ -103,7 +109,7 @@ def param_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _pairs(spark, base, require):
-    r = readings(spark, base).select("uid", "inspection_id", "machine_failure", "TWF", "HDF", "PWF", "OSF", "RNF")
+    r = readings(spark, base, "uid", "inspection_id", "machine_failure", "TWF", "HDF", "PWF", "OSF", "RNF")
     return E.prediction_pairs(Store(spark, base).health_scores, r, require)
 
 

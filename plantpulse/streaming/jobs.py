@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from plantpulse.config import PROCESS_SENSORS
 from plantpulse.functions import columns as C
 from plantpulse.operators.alerts import priority_of
+from plantpulse.operators.store import read_written
 from plantpulse.session import ensure_utc, ship_package
 from plantpulse.sources.schemas import TABLES
+from plantpulse.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one store table's Parquet files in ``folder``, with each row's file position."""
+    """A file stream of one store table in ``folder``, be it one file or a folder of part files, with each row's file position."""
     ensure_utc(spark)
     ship_package(spark)
-    reader = spark.readStream.schema(TABLES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).withColumns({
+    # A pattern may match a file or a folder; a plain path would have to be a folder.
+    return reader.parquet(table_path(folder, table) + "*").withColumns({
         "_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
 
 
@@ -60,11 +63,9 @@ def ingest_sensor_log(spark: SparkSession, folder: str, out: str, max_files: int
         valid = checked.where(F.size("violations") == 0)
         first = (valid.groupBy("uid").agg(F.min_by(F.struct(*INGEST_COLUMNS), F.struct("_file", "_row")).alias("r"))
                  .select("r.*"))
-        try:
-            earlier = (spark.read.parquet(accepted_root).where(F.col("batch_id") < batch_id).select("uid"))
-            first = first.join(earlier, "uid", "left_anti")
-        except Exception:
-            pass
+        earlier = read_written(spark, accepted_root)
+        if earlier is not None:
+            first = first.join(earlier.where(F.col("batch_id") < batch_id).select("uid"), "uid", "left_anti")
         first.write.mode("overwrite").parquet(_batch_path(accepted_root, batch_id))
         (checked.where(F.size("violations") > 0).drop("_file", "_row")
          .write.mode("overwrite").parquet(_batch_path(quarantine_root, batch_id)))
@@ -125,7 +126,7 @@ def daily_alerts(spark: SparkSession, folder: str, out: str, max_files: int | No
         batch.write.mode("overwrite").parquet(_batch_path(outbox, batch_id))
 
     run_available(due.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "checkpoint")))
-    try:
-        return spark.read.parquet(outbox).select("asset_id", "alert_date", "score_id", "priority")
-    except Exception:
+    sent = read_written(spark, outbox)
+    if sent is None:
         return spark.createDataFrame([], "asset_id string, alert_date date, score_id bigint, priority string")
+    return sent.select("asset_id", "alert_date", "score_id", "priority")
