@@ -156,7 +156,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_
     larger = Window.orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     classes = (pieces.groupBy("length").agg(F.count("*").alias("n"))  # one row per class, a dozen in all
                .select("length", F.coalesce(F.sum(F.col("n") * F.col("length")).over(larger), F.lit(0)).alias("base")))
-    placed = running_total(pieces, ["length"], ["row", "start"], F.lit(1), "number").join(F.broadcast(classes), "length")
+    placed = running_total(pieces, ["length"], ["doc_id", "start", "ids_crc32"], F.lit(1), "number", ["row"]).join(F.broadcast(classes), "length")
     at = F.col("base") + F.col("number") * F.col("length")
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                          F.floor(at / capacity).cast("long").alias("sequence_id"), (at % capacity).cast("long").alias("offset"))

@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     targets = written(source_targets(sized, weights, repeats), "source_mix")
     total = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(slots)))
     blocks = targets.select(F.col("source").alias("of"), "source_size", "target", total.alias("block"), "total")
-    placed = (running_total(sized, ["source"], ["id", "content", "entry"], F.col("size"), "since")
+    placed = (running_total(sized, ["source"], ["id", "content"], F.col("size"), "since", ["entry"])
               .join(F.broadcast(blocks) if targets.count() <= 100_000 else blocks, F.col("source").eqNullSafe(F.col("of"))))
     block = F.col("block")
     parts = (placed.where("size > 0")

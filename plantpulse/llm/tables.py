@@ -23,11 +23,12 @@ def row_key(*columns: str) -> Column:
 
 
 def running_total(df: DataFrame, groups: list[str], order: list[str], value: Column, name: str,
-                  buckets: int = 1024) -> DataFrame:
+                  ties: list[str], buckets: int = 1024) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that come earlier.
 
     Rows of a group are taken by a hash of the ``order`` columns first and by
-    those columns second, so the order is shuffled but repeatable. A group is
+    those columns second, so the order is shuffled but repeatable; ``ties`` orders
+    rows that are equal in them. A group is
     summed in ``buckets`` parts side by side and only one total per part is
     carried over; a group with most of the rows does not meet in one task.
     """
@@ -42,7 +43,7 @@ def running_total(df: DataFrame, groups: list[str], order: list[str], value: Col
     same = F.col(part) == F.col("__g_part")
     for c in groups:
         same = same & F.col(c).eqNullSafe(F.col(f"__g_{c}"))
-    inner = Window.partitionBy(*groups, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*groups, part).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     out = df.withColumn(name, F.coalesce(F.sum(own).over(inner), F.lit(0)))
     return (out.join(sums, same, "left").withColumn(name, F.col(name) + F.col("__before"))
             .drop(part, own, "__before", "__g_part", *[f"__g_{c}" for c in groups]))

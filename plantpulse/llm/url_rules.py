@@ -74,7 +74,7 @@ def match_rules(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     pages = pages.drop("rule", "verdict").withColumn("host", host).withColumn("path", path)
     stacks = _stacks(rules).withColumn("zone", F.substring_index("key", ".", 2))
     # Rules on a last label alone span many zones; they join by that label.
-    wide = stacks.where(F.col("zone") == F.col("key").substr(F.lit(1), F.length("key") - 1)).where(F.size(F.split("key", r"\.")) == 2)
+    wide = stacks.where(F.size(F.split("key", r"\.")) == 2)
     wide = wide.select(F.substring_index("key", ".", 1).alias("label"), F.col("stack").alias("wide"))
     deep = stacks.where(F.size(F.split("key", r"\.")) > 2)
     hosts = pages.select("host").distinct().withColumn("key", host_key(F.col("host")))
