@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantpulse.llm.arrays import mix, signed
+from plantpulse.llm.tables import if_small, written
 from plantpulse.session import ship_package
 
 ORDER = 4
@@ -204,7 +205,7 @@ def fit_models(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> C
     ranked = (labelled.select("lang", F.xxhash64(F.col("doc_id"), F.col("text")).alias("pick"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_per_language))
     picked = (labelled.withColumn("pick", F.xxhash64(F.col("doc_id"), F.col("text")))
-              .join(ranked.groupBy("lang", "pick").agg(F.min("rank").alias("rank")), ["lang", "pick"]))
+              .join(if_small(written(ranked.groupBy("lang", "pick").agg(F.min("rank").alias("rank")), "language_sample")), ["lang", "pick"]))
     # Bounded by docs_per_language and CHARS_PER_DOC: the models are fitted from these counts on the driver.
     counts = count_grams(picked.where("rank % 10 != 0")).toPandas()
     if not len(counts):

@@ -17,6 +17,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def if_small(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """Marks a written table of up to ``most`` short rows for a broadcast; a larger one joins by a shuffle."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def row_key(*columns: str) -> Column:
     """Identifies a row by its content; only rows that repeat in full share a key."""
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00null")) for c in columns])
