@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from plantpulse.functions import kernel_machine as K
 from plantpulse.functions import trees as T
 from plantpulse.operators import ml
 from plantpulse.operators import selection as S
@@ -35,7 +36,8 @@ def test_ensembles_learn_a_rule_and_give_an_absent_class_no_weight():
     (x, y), (new, truth) = made_up(1500, 1), made_up(500, 2)
     boosted = T.fit_boosting(x, y, 4, stages=20, depth=3).probabilities(new)
     forest = T.forest_probabilities(x, y, new, 4, trees=20, depth=8, min_rows=2, tried=3, balanced=True)
-    for p in (boosted, forest):
+    machine = K.fit_kernel_machine(x, y, 4).probabilities(new)
+    for p in (boosted, forest, machine):
         assert np.allclose(p.sum(axis=1), 1) and p[:, 3].max() < 0.01
         assert (p.argmax(axis=1) == truth).mean() > 0.93
 
