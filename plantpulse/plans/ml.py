@@ -17,8 +17,10 @@ from plantpulse.plans.readings import output_folder, readings
 
 def labelled(spark: SparkSession, base: str) -> DataFrame:
     """The model frame of the reading log (one row per uid) with its 80/20 split and balanced weights."""
-    frame = ml.model_frame(readings(spark, base))
-    return ml.sized(ml.class_weights(ml.stratified_split(frame)))
+    frame = ml.sized(ml.model_frame(readings(spark, base)))  # finding the split reads it several times
+    split = ml.sized(ml.class_weights(ml.stratified_split(frame)))
+    frame.unpersist()
+    return split
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
