@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
-FETCH_LIMIT = 50_000
+FETCH_LIMIT = 50_000  # values that one pass may fetch, for all targets together
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> DataFrame:
@@ -101,15 +101,11 @@ def _exact_quantiles(df, long, columns, probs, groups):
 
 
 def _solve(spark, long, groups, targets):
-
-    for _ in range(12):
-        pending = {t: s for t, s in targets.items() if s["value"] is None}
-        if not pending:
-            break
+    while pending := {t: s for t, s in targets.items() if s["value"] is None}:
         # Ranges that are small enough are fetched; the rest are refined by a histogram.
         small, large = [], []
         for t, s in pending.items():
-            (small if s.get("rows", math.inf) <= FETCH_LIMIT else large).append(t)
+            (small if s.get("rows", math.inf) <= FETCH_LIMIT // len(pending) else large).append(t)
         if small:
             _fetch(spark, long, groups, small, targets)
         if large:

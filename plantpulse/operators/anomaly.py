@@ -75,6 +75,11 @@ def fit_isolation_forest(df: DataFrame, features: Sequence[str], trees: int = DE
     features = list(features)
     complete = df.where(C.all_not_null(features)).select("uid", *features)
     n = complete.count()
+    # The trees draw from one pool, large beside a tree's sample, so that only its rows are copied for every tree.
+    pool = 200 * sample_size
+    if n > pool:
+        complete = complete.where(F.pmod(F.xxhash64(F.lit(seed), F.lit("pool"), F.col("uid")), F.lit(1 << 53)) < int(pool / n * 2**53))
+        n = pool
     p = min(1.0, 2.0 * sample_size / max(n, 1) + 64.0 / max(n, 1))
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("tree"), F.col("uid")), F.lit(1 << 53)).cast("double")
          / float(1 << 53))

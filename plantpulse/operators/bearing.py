@@ -117,8 +117,7 @@ def diagnose_bearing(matches: DataFrame, freqs: DataFrame, harmonics: int = 3) -
 
 
 def order_spectrum(captures: DataFrame, max_order: float = 20.0) -> DataFrame:
-    c = captures.where(F.col("shaft_rpm").isNotNull())
-    spec = S.fft_spectrum(c).join(c.select("signal_id", "shaft_rpm"), "signal_id")
+    spec = S.fft_spectrum(captures.where(F.col("shaft_rpm").isNotNull()), "shaft_rpm")
     o = F.col("freq") / (F.col("shaft_rpm") / 60.0)
     return spec.select("signal_id", "k", o.alias("order"), "amp").where((F.col("order") > 0) &
                                                                         (F.col("order") <= max_order))

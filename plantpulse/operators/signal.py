@@ -43,6 +43,11 @@ def psd_frames_udf(samples: pd.Series, fs: pd.Series) -> pd.Series:
     return pd.Series([K.psd_frames(np.asarray(x, dtype=float), float(r)).tolist() for x, r in zip(samples, fs)])
 
 
+# Exploding a deterministic result makes the optimizer add a filter that computes it a second time.
+amplitude_udf, padded_udf = amplitude_udf.asNondeterministic(), padded_udf.asNondeterministic()
+envelope_spectrum_udf, psd_frames_udf = envelope_spectrum_udf.asNondeterministic(), psd_frames_udf.asNondeterministic()
+
+
 SPECTRAL_STRUCT = T.StructType([T.StructField(n, T.DoubleType()) for n in (
     "fft_peak_freq", "fft_peak_amp", "band_energy_low", "band_energy_mid", "band_energy_high", "spectral_entropy")])
 
@@ -119,12 +124,15 @@ def time_features(captures: DataFrame) -> DataFrame:
         "peak_to_peak", m2.alias("variance"))
 
 
-def fft_spectrum(captures: DataFrame) -> DataFrame:
-    """One-sided amplitude spectrum rows (signal_id, k, freq, amp) of captures with at least two samples."""
-    c = captures.where(n_samples() >= 2).select("signal_id", "fs", n_samples().alias("_n"),
+def fft_spectrum(captures: DataFrame, *keep: str) -> DataFrame:
+    """One-sided amplitude spectrum rows (signal_id, k, freq, amp) of captures with at least two samples.
+
+    ``keep`` names columns of the capture to repeat on its rows.
+    """
+    c = captures.where(n_samples() >= 2).select("signal_id", "fs", *keep, n_samples().alias("_n"),
                                                 amplitude_udf("samples").alias("_a"))
-    return c.select("signal_id", "fs", "_n", F.posexplode("_a").alias("k", "amp")).select(
-        "signal_id", F.col("k").cast("int").alias("k"), (F.col("k") * F.col("fs") / F.col("_n")).alias("freq"), "amp")
+    return c.select("signal_id", "fs", *keep, "_n", F.posexplode("_a").alias("k", "amp")).select(
+        "signal_id", *keep, F.col("k").cast("int").alias("k"), (F.col("k") * F.col("fs") / F.col("_n")).alias("freq"), "amp")
 
 
 def fft_spectrum_padded(captures: DataFrame) -> DataFrame:
