@@ -1,11 +1,12 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a list of slots, each one block of words. Slot k lies at the point
-``frac(k * golden ratio)`` of the unit interval, which the sources divide by
-their target shares, so that every stretch of the schedule holds each source in
-near proportion. The documents of a source, in a shuffled but repeatable order,
-are cut into blocks of equal size, and the source's r-th slot takes its r-th
-block; after the last block the source starts over.
+The documents of a source, in a shuffled but repeatable order, are one stream of
+words that starts over at its end and stops at the source's target. The stream is
+cut into blocks, and a block that starts after a part x of the target lies at x of
+the whole mix, shifted inside its own length by a phase of the source. So every
+stretch of the mix holds each source in proportion, to within one of its blocks, and
+the whole mix meets every target to the word, however small the source. The phases
+are multiples of the golden ratio, which spread sources of a single block evenly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from plantpulse.llm.tables import running_total, written
 GOLDEN = 0.6180339887498949
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
+MOST_WORDS = 1000  # of a block
+PLACES = 2.0**52   # places of the mix, as fine as a double can tell apart
 
 
 def word_count(text: Column) -> Column:
@@ -26,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
-    """One row per source of (source, size): source_size, target, and the start and end of its share of the unit interval.
+    """One row per source of (source, size): source_size, target, total of all sizes, and the phase of its blocks.
 
     Sources in code point order, null last, take the weights in turn. A target
     stops at ``repeats`` times the source's size, and the rest is shared by weight
@@ -49,26 +52,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
     free = F.col("level") * F.col("weight") <= F.col("cap")
     level = F.min(F.when(free, F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(Window.partitionBy())
     sources = sources.withColumn("target", F.least("cap", F.coalesce(level["level"], F.lit(0.0)) * F.col("weight")))
-    share = F.when(F.col("total") > 0, F.col("target") / F.col("total")).otherwise(0.0)
-    until = F.sum(share).over(by_name.rowsBetween(Window.unboundedPreceding, 0))
-    return sources.withColumn("until", until).select("source", "source_size", "target", "total",
-                                                     (F.col("until") - share).alias("since"), "until")
-
-
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """The mix in order: one row per slot with its source and ``turn``, how many slots that source had before.
-
-    The number of slots is fixed and blocks grow with the collection, so this
-    table has the same size for any input.
-    """
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1.0).alias("at"))
-    starts = targets.where("target > 0").select(F.lit(None).cast("long").alias("slot"), F.col("since").alias("at"),
-                                                F.struct("source").alias("own"))
-    swept = Window.orderBy("at", F.col("slot").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = (points.withColumn("own", F.lit(None).cast(starts.schema["own"].dataType)).unionByName(starts)
-              .withColumn("own", F.last("own", ignorenulls=True).over(swept)).where("slot is not null and own is not null"))
-    return placed.select("slot", F.col("own.source").alias("source"),
-                         (F.row_number().over(Window.partitionBy("own.source").orderBy("slot")) - 1).alias("turn"))
+    return sources.select("source", "source_size", "target", "total", (F.row_number().over(by_name) * F.lit(GOLDEN) % 1.0).alias("phase"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
@@ -77,31 +61,31 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
 
     Returns the documents as (key, source, size, source_size, target, taken) and the
     pieces of the mix as (slot, key, source, from_word, to_word), to be read in slot
-    order. ``taken`` counts the words of all of a document's pieces; no word is
-    taken more than ``repeats`` times. Null texts and sources are allowed: a null
+    order; the pieces of one block share a slot. There are about ``slots`` blocks, or
+    more where these would be longer than ``MOST_WORDS``. ``taken`` counts the words of
+    all of a document's pieces; no word is taken more than ``repeats`` times. Null texts and sources are allowed: a null
     text has no words, null sources are one source. Rows that repeat are separate
     documents. Without any words, nothing is taken.
     """
     sized = written(docs.select(F.col(key).alias("id"), "source", word_count(F.col("text")).alias("size"),
                                 F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("entry")), "source_mix")
     targets = written(source_targets(sized, weights, repeats), "source_mix")
-    total = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(slots)))
-    blocks = targets.select(F.col("source").alias("of"), "source_size", "target", total.alias("block"), "total")
+    block = F.least(F.lit(MOST_WORDS), F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(slots))))
+    blocks = targets.select(F.col("source").alias("of"), "source_size", "target", "phase", block.alias("block"),
+                            F.round("target").cast("long").alias("quota"))
     placed = (running_total(sized, ["source"], ["id", "content"], F.col("size"), "since", ["entry"])
               .join(F.broadcast(blocks) if targets.count() <= 100_000 else blocks, F.col("source").eqNullSafe(F.col("of"))))
     block = F.col("block")
-    parts = (placed.where("size > 0")
-             .withColumn("nth", F.explode(F.sequence(F.floor(F.col("since") / block),
-                                                     F.floor((F.col("since") + F.col("size") - 1) / block))))
-             .withColumn("from_word", F.greatest(F.lit(0), F.col("nth") * block - F.col("since")))
-             .withColumn("to_word", F.least(F.col("size"), (F.col("nth") + 1) * block - F.col("since"))))
-    turns = schedule(targets, slots).join(
-        blocks.select("of", "block", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block)).alias("n"), "total"),
-        F.col("source").eqNullSafe(F.col("of")))
-    turns = (turns.where((F.col("slot") * block < F.col("total")) & (F.col("turn") < F.col("n") * repeats))
-             .select("slot", F.struct("source").alias("own"), (F.col("turn") % F.col("n")).alias("nth")))
-    pieces = (parts.withColumn("own", F.struct("source")).join(turns, ["own", "nth"])
-              .select("slot", "entry", F.col("id").alias(key), "source", "from_word", "to_word"))
+    # ``left`` is what the target leaves for the current pass over the source.
+    parts = (placed.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+             .withColumn("left", F.least("source_size", F.col("quota") - F.col("turn") * F.col("source_size"))).where("since < left")
+             .withColumn("until", F.least(F.col("since") + F.col("size"), F.col("left")))
+             .withColumn("nth", F.explode(F.sequence(F.floor(F.col("since") / block), F.floor((F.col("until") - 1) / block))))
+             .withColumn("first", F.col("nth") * block))
+    at = F.col("turn") * F.col("source_size") + F.col("first") + F.col("phase") * F.least(block, F.col("left") - F.col("first"))
+    pieces = parts.select(F.floor(at / F.col("quota") * F.lit(PLACES)).alias("slot"), "entry", F.col("id").alias(key), "source",
+                          F.greatest(F.lit(0), F.col("first") - F.col("since")).alias("from_word"),
+                          (F.least("until", F.col("first") + block) - F.col("since")).alias("to_word"))
     taken = pieces.groupBy("entry").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     result = (placed.join(taken, "entry", "left")
               .select(F.col("id").alias(key), "source", "size", "source_size", "target",

@@ -128,6 +128,19 @@ def test_source_mix_meets_targets_and_repeats(docs, spark, empty):
     assert source_mix.mix_sources(docs)[0].count() == docs.count() and source_mix.mix_sources(empty)[0].count() == 0
 
 
+def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
+    sizes = [("huge", 50_000)] * 400 + [(f"tiny{i:02}", 100 + i) for i in range(40) for _ in range(2)]
+    many = spark.createDataFrame([(i, n, source) for i, (source, n) in enumerate(sizes)], "doc_id long, n int, source string")
+    result, pieces = source_mix.mix_sources(many.selectExpr("doc_id", "source", "repeat('w ', n) as text"), slots=1000)
+    by = result.groupBy("source").agg({"target": "first", "taken": "sum"}).toPandas().set_index("source")
+    assert len(by) == 41 and (abs(by["sum(taken)"] - by["first(target)"]) <= 1).all()
+    # Each tenth of the mix holds a tenth of the huge source, and some of the tiny ones.
+    tenths = pieces.selectExpr("floor(slot / pow(2, 52) * 10) as part", "source = 'huge' as huge", "to_word - from_word as n").toPandas()
+    tenths = tenths.groupby(["huge", "part"])["n"].sum()
+    assert len(tenths) == 20 and np.allclose(tenths[True], tenths[True].mean(), atol=1000)
+    assert tenths[False].min() > 0.5 * tenths[False].mean()
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
