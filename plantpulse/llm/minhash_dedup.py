@@ -28,7 +28,8 @@ BAND = 6         # bins per band; two sets with 0.8 in common miss all 42 bands
 BLOCK = 2000     # sets of one neighbourhood compared in one task
 _ADD = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
-_BORROW = np.random.default_rng(5).integers(0, BINS, (64, BINS))
+# For each bin (row), the turn at which its own hash sequence comes to each other bin.
+_TURN = np.random.default_rng(5).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -54,20 +55,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> I
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of each bin; an empty bin takes that of a full one picked by its own hash sequence."""
+    """The smallest hash of each bin; an empty bin takes that of the first full one in its own hash sequence."""
+    if not len(shingles):
+        return np.zeros(BINS, np.uint64)
     at = np.searchsorted(shingles, _EDGES)
-    full = np.diff(at, append=len(shingles)) > 0
+    filled = np.diff(at, append=len(shingles)) > 0
+    full, empty = np.flatnonzero(filled), np.flatnonzero(~filled)
     out = np.zeros(BINS, np.uint64)
     out[full] = shingles[at[full]]
-    empty = np.flatnonzero(~full)
-    for attempt in range(len(_BORROW)):
-        if not len(empty):
-            return out
-        source = _BORROW[attempt][empty]
-        ok = full[source]
-        out[empty[ok]] = out[source[ok]] + np.uint64(attempt)
-        empty = empty[~ok]
-    out[empty] = shingles[0]
+    turns = _TURN[np.ix_(empty, full)]
+    first = turns.argmin(axis=1)
+    out[empty] = out[full[first]] + turns[np.arange(len(empty)), first]
     return out
 
 

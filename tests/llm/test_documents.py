@@ -97,6 +97,22 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty, monkeypatch, size,
     assert minhash_dedup.near_duplicates(empty).count() == 0
 
 
+def test_very_short_near_duplicates_share_a_band():
+    rng = np.random.default_rng(6)
+    for n in (4, 8):
+        for _ in range(3000):
+            larger = np.unique(rng.integers(0, 2**64, n + 1, dtype=np.uint64))
+            smaller = np.delete(larger, 0)  # without the smallest hash
+            assert np.intersect1d(minhash_dedup.band_keys(larger), minhash_dedup.band_keys(smaller)).size
+
+
+def test_short_near_duplicates_equal_brute_force(spark):
+    pairs = [[f"w{i}x{k}" for k in range(5)] for i in range(1500)]
+    texts = [" ".join(w) for w in pairs] + [" ".join(w[:i % 5] + w[i % 5 + 1:]) for i, w in enumerate(pairs)]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 1500 for i in range(3000)}
+
+
 def test_fingerprints_follow_the_next_document(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 7)
     order = sorted(((r[0] if r[0] is not None else -1, r[1] or "") for r in rows), key=lambda r: (-r[0], r[1]))
