@@ -30,8 +30,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur elsewhere; a document that loses all its text goes."""
-    left = repeated_text.remove_repeats(docs).where("n_removed < n_bytes or n_removed = 0")
+    """Cut out passages of over 50 words, or of 400 bytes, that occur elsewhere; a document that loses all its text goes."""
+    left = repeated_text.remove_repeats(docs, words=50).where("n_removed < n_bytes or n_removed = 0")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

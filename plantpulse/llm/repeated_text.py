@@ -210,7 +210,25 @@ def repeated_spans(docs: DataFrame, least: int = LEAST, gram: int = GRAM) -> Dat
     return copied.unionByName(_repeats_in_blocks(in_blocks(members, "gram", "size", "member", BLOCK), least))
 
 
-def remove_repeats(docs: DataFrame, least: int = LEAST, keep_text: bool = True) -> DataFrame:
+def long_runs(raw: bytes, spans: list, searched: int, least: int, words: int) -> Iterator[dict[str, int]]:
+    """Join sorted stretches to runs in which each ``searched`` bytes are repeated; keep those of ``least`` bytes or more than ``words`` whole words."""
+    space = b" \t\n\v\f\r"
+    start = end = None
+    for s in [*spans, None]:
+        if s and end is not None and s["start"] <= end - searched + 1:
+            end = max(end, s["end"])
+            continue
+        if end is not None:
+            whole = len(raw[start:end].split())
+            whole -= start > 0 and raw[start - 1] not in space and raw[start] not in space
+            whole -= end < len(raw) and raw[end] not in space and raw[end - 1] not in space
+            if end - start >= least or whole > words:
+                yield {"start": start, "end": end}
+        if s:
+            start, end = s["start"], s["end"]
+
+
+def remove_repeats(docs: DataFrame, least: int = LEAST, keep_text: bool = True, words: int | None = None) -> DataFrame:
     """Remove each byte of ``text`` that a string of ``least`` bytes covers which also starts anywhere else.
 
     Strings are judged on the input, in the same document too; they never cross
@@ -219,11 +237,15 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, keep_text: bool = True)
     that were cut in two (or leaves it out, with ``keep_text`` false). A null text is
     empty and stays null. Documents that repeat lose all their long text. Other columns
     pass through, but for those with the names of the results.
+
+    With ``words``, shorter passages of more than that many words are removed too. The
+    search then starts at the fewest bytes that hold so many words, one letter each.
     """
+    searched = least if words is None else min(least, 2 * words + 1)
     names = [c.split()[0] for c in RESULT.split(", ")]
     docs = docs.drop(*names).withColumn("row", row_key("doc_id", "text")) if "row" not in docs.columns else (
         docs.drop(*names, "row").withColumn("row", row_key("doc_id", "text")))
-    spans = repeated_spans(docs.where(F.octet_length("text") >= least), least).groupBy("row").agg(
+    spans = repeated_spans(docs.where(F.octet_length("text") >= searched), searched, min(GRAM, searched // 3)).groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     passed = [f for f in docs.schema if f.name not in ("row", "text")]
     text = [f for f in docs.schema if f.name == "text" and keep_text]
@@ -233,6 +255,8 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, keep_text: bool = True)
             texts, results = [], []
             for value, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 raw, kept, end, removed, n = (value or "").encode(), [], 0, 0, 0
+                if spans and words is not None:
+                    spans = long_runs(raw, spans, searched, least, words)
                 for s in spans or ():
                     if s["start"] > end or not n:
                         kept.append(raw[end:s["start"]])

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from plantpulse.llm import fingerprints, language_id, minhash_dedup, packing, repeated_text, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -69,6 +70,17 @@ def test_large_groups_of_suffixes_are_cut_into_blocks(docs, monkeypatch):
     assert whole == {tuple(r) for r in repeated_text.remove_repeats(docs, keep_text=False).select("doc_id", "n_bytes", "kept_sha256").collect()}
 
 
+def test_corpus_loses_repeated_passages_of_over_50_words(spark):
+    rng = random.Random(8)
+    passages = {n: words(rng, n) for n in (51, 50)} | {60: " ".join(rng.choices("abcdefgh", k=60)), 1: "".join(rng.choices("abcdefgh", k=450))}
+    assert len(passages[51]) < 320
+    ends = [(words(rng, 80), words(rng, 70)) for _ in range(8)]
+    made = [(i, f"{a} {passages[n]} {b}", "aa", "s", 0) for i, ((a, b), n) in enumerate(zip(ends, [51, 51, 50, 50, 60, 60, 1, 1]))]
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, spark.createDataFrame(made, SCHEMA), "").collect()}
+    for (i, text, *_), n, (a, b) in zip(made, [51, 51, 50, 50, 60, 60, 1, 1], ends):
+        assert found[i] == text if n == 50 else passages[n] not in found[i] and len(a + b) - 12 < len(found[i]) <= len(a + b) + 2
+
+
 def test_maximal_repeats_name_all_occurrences():
     left, right = [b"cba", b"cbx", b"zzz"], [b"defg", b"defh", b"dexx"]
     assert {(a, b, tuple(sorted(m))) for a, b, m in repeated_text.maximal_repeats(left, right, 2)} == {(2, 3, (0, 1)), (2, 2, (0, 1)), (0, 2, (0, 1, 2))}
