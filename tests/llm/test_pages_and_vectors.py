@@ -62,6 +62,18 @@ def test_main_text_leaves_out_page_furniture(spark):
         assert (found[i]["url"], found[i]["text"], found[i]["n_chars"]) == (url, expected, len(expected))
 
 
+def test_main_text_is_whole_without_article_and_under_misleading_labels(spark):
+    long = "Long text of the page. " * 20
+    text = long.strip()
+    rows = [("http://a.a/", f"<body><h1>Title</h1><p>Intro</p><div><p>{long}</p></div><section>End</section><nav>Menu</nav></body>", f"Title\nIntro\n{text}\nEnd"),
+            ("http://b.b/", f"<body class='has-sidebar'><div class='sidebar'>No</div><h1>Title</h1><div>{long}</div></body>", f"Title\n{text}"),
+            ("http://c.c/", f"<body><article class='post share'><p>{long}</p><article class='comment'>No</article></article></body>", text),
+            ("http://d.d/", f"<body><div class='no-sidebar'><main id='widget'><p>{long}</p></main></div><div class='related'>No</div></body>", text),
+            ("http://e.e/", f"<body><div class='with-sidebar'><h1>Title</h1><div>{long}</div><div class='sidebar'>No</div></div></body>", f"Title\n{text}")]
+    found = page_text.main_texts(spark.createDataFrame([(i, *r[:2]) for i, r in enumerate(rows)], "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: r[2] for i, r in enumerate(rows)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((12, 16))
