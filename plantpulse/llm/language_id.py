@@ -26,7 +26,6 @@ from plantpulse.session import ship_package
 ORDER = 4
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 1000  # labelled documents that fit and calibrate one model
-CHARS_PER_DOC = 20_000    # letters of one of them that count for fitting
 MARGIN = 1.0              # nats per character allowed beyond the calibrated bound
 COUNTS = "lang string, n int, gram long, context long, suffix long, count long"
 SCORES = "lang_pred string, score double, cross_entropy double, n_letters long, rejected boolean"
@@ -82,22 +81,36 @@ def contexts(hashes: np.ndarray, n: int, offsets: np.ndarray) -> np.ndarray:
     return before
 
 
+def text_groups(texts: list[str], size: int = 2_000_000) -> Iterator[list[str]]:
+    """Whole texts in groups of about ``size`` characters, so that long ones are not all in memory at once."""
+    group, n = [], 0
+    for text in texts:
+        if group and n + len(text) > size:
+            yield group
+            group, n = [], 0
+        group.append(text)
+        n += len(text)
+    if group:
+        yield group
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """Count n-grams of (lang, text) by language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, texts = (c.to_pylist() for c in batch.columns)
             for lang in set(langs):
-                cp, offsets, _ = code_points([t[:CHARS_PER_DOC] for x, t in zip(langs, texts) if x == lang and t])
-                found = grams(cp, offsets)
-                for n, g in enumerate(found, 1):
-                    distinct, at, count = np.unique(g, return_index=True, return_counts=True)
-                    before = contexts(found[n - 2], n, offsets)[at] if n > 1 else np.zeros(len(at), np.uint64)
-                    suffix = found[n - 2][at] if n > 1 else before
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(at)), pa.array(np.full(len(at), n, np.int32)), pa.array(signed(distinct)),
-                         pa.array(signed(before)), pa.array(signed(suffix)), pa.array(count.astype(np.int64))],
-                        ["lang", "n", "gram", "context", "suffix", "count"])
+                for part in text_groups([t for x, t in zip(langs, texts) if x == lang and t]):
+                    cp, offsets, _ = code_points(part)
+                    found = grams(cp, offsets)
+                    for n, g in enumerate(found, 1):
+                        distinct, at, count = np.unique(g, return_index=True, return_counts=True)
+                        before = contexts(found[n - 2], n, offsets)[at] if n > 1 else np.zeros(len(at), np.uint64)
+                        suffix = found[n - 2][at] if n > 1 else before
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(at)), pa.array(np.full(len(at), n, np.int32)), pa.array(signed(distinct)),
+                             pa.array(signed(before)), pa.array(signed(suffix)), pa.array(count.astype(np.int64))],
+                            ["lang", "n", "gram", "context", "suffix", "count"])
 
     return docs.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "n", "gram", "context", "suffix").agg(
         F.sum("count").alias("count"))
@@ -206,13 +219,13 @@ def fit_models(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> C
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= docs_per_language))
     picked = (labelled.withColumn("pick", F.xxhash64(F.col("doc_id"), F.col("text")))
               .join(if_small(written(ranked.groupBy("lang", "pick").agg(F.min("rank").alias("rank")), "language_sample")), ["lang", "pick"]))
-    # Bounded by docs_per_language and CHARS_PER_DOC: the models are fitted from these counts on the driver.
+    # One row per different n-gram of the sampled documents: the models are fitted from these counts on the driver.
     counts = count_grams(picked.where("rank % 10 != 0")).toPandas()
     if not len(counts):
         return None
     model = CharacterModels.fit(counts)
     size = len(model.languages)
-    held = picked.where("rank % 10 = 0").select("lang", F.substring("text", 1, CHARS_PER_DOC).alias("text"))
+    held = picked.where("rank % 10 = 0").select("lang", "text")
     level, spread = np.full(size, np.nan), np.full(size, np.nan)
     scored = _score(held, model).select("lang", "cross_entropy", "n_letters").where("n_letters > 0").toPandas()
     for i, lang in enumerate(model.languages):

@@ -203,3 +203,9 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     assert all((found[i]["lang_pred"], found[i]["score"], found[i]["rejected"]) == ("und", 0.0, True) for i in (1000, 1001, 1002))
     assert found[1003]["rejected"] and not any(found[i]["rejected"] for i, *_ in made)
     assert language_id.identify_language(empty).count() == 0
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    docs = spark.createDataFrame([("one", "ab " * 10_000 + "xyz"), ("one", "ab"), ("two", "cd")], "lang string, text string")
+    counts = language_id.count_grams(docs).where("n = 1").groupBy("lang").agg({"gram": "count"}).collect()
+    assert {r["lang"]: r[1] for r in counts} == {"one": 6, "two": 3}  # a text ends in a space
