@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm import (embedding_dedup, fingerprints, language_id, minhash_dedup, packing, page_text, repeated_text,
-                            source_mix, url_rules, warc)
+from plantpulse.llm import (byte_pairs, embedding_dedup, fingerprints, language_id, minhash_dedup, packing, page_text,
+                            repeated_text, source_audit, source_mix, url_rules, warc)
 from plantpulse.llm.tables import read
 
 # Host, path and verdict of the url rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +73,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
     found = language_id.identify_language(read(spark, sf_dir, "documents").select("doc_id", "text", "lang"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def tokenised_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as f:
+        encode, decode = byte_pairs.tokenizer(spark, f.read())
+    ids = read(spark, sf_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def audited_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_audit.audit_sources(read(spark, sf_dir, "documents"))
