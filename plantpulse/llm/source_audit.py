@@ -45,15 +45,15 @@ def _postings(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> tuple
 
 def term_runs(docs: DataFrame, postings: int = POSTINGS) -> DataFrame:
     """Runs of postings (lang, source, term, n, docs), each sorted by term and as large as memory allows."""
-    keys = ["lang", "term", "source"]
+    keys = ["term", "lang", "source"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def run() -> Iterator[pa.RecordBatch]:
-            block = pa.concat_tables(held).group_by(keys).aggregate([("n", "sum"), ("docs", "sum")]).rename_columns([*keys, "n", "docs"])
+            block = _summed(pa.concat_tables(held), keys, ["n", "docs"])
             held.clear()
-            yield from block.sort_by([(k, "ascending") for k in keys]).cast(block.schema).to_batches(100_000)
+            yield from block.sort_by([(k, "ascending") for k in keys]).to_batches(100_000)
 
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
@@ -70,20 +70,49 @@ def term_runs(docs: DataFrame, postings: int = POSTINGS) -> DataFrame:
         if held:
             yield from run()
 
-    return docs.select("lang", "source", "text").mapInArrow(index, "lang string, term string, source string, n long, docs long")
+    return docs.select("lang", "source", "text").mapInArrow(index, "term string, lang string, source string, n long, docs long")
+
+
+def _summed(table: pa.Table, keys: list[str], values: list[str]) -> pa.Table:
+    return table.group_by(keys).aggregate([(v, "sum") for v in values]).rename_columns([*keys, *values])
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch], values: tuple[str, ...] = ()) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """Tables that hold all rows of their terms, with the first row of each term; the input is sorted by (term, lang).
+
+    Where rows of one source repeat, ``values`` names the columns to be summed, so that a
+    term that goes on for many batches takes no more than one row per source.
+    """
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        if not len(table):
+            continue
+        term, lang = (table.column(c).combine_chunks().dictionary_encode().indices.to_numpy() for c in ("term", "lang"))
+        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(lang, prepend=-1) != 0))
+        if len(first) > 1:
+            yield first[:-1], table.slice(0, first[-1])
+        rest = table.slice(first[-1])
+        if values:
+            rest = _summed(rest, [c for c in table.column_names if c not in values], list(values)).select(table.column_names)
+    if rest is not None:
+        yield np.zeros(1, np.int64), rest
 
 
 def term_frequencies(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """Occurrences n of each term in each source (lang, term, source) and n_lang in the language, for terms in enough of its documents."""
-    shards = term_runs(docs).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    term = Window.partitionBy("lang", "term")
-    return (shards.withColumn("n_lang", F.sum("n").over(term)).withColumn("docs", F.sum("docs").over(term))
-            .where(F.col("docs") >= least_docs).drop("docs"))
-
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, table in _whole_terms(batches, ("n", "docs")):
+            sizes = np.diff(first, append=len(table))
+            enough = np.repeat(np.add.reduceat(table.column("docs").to_numpy(), first) >= least_docs, sizes)
+            all_lang = np.repeat(np.add.reduceat(table.column("n").to_numpy(), first), sizes)
+            found = table.drop_columns("docs").append_column("n_lang", pa.array(all_lang)).filter(pa.array(enough))
+            yield from _summed(found, ["lang", "term", "source", "n_lang"], ["n"]).to_batches()
 
-def share(n: Column, total: str, terms: str) -> Column:
-    """1 + the share of a term with ``n`` occurrences, in billionths and smoothed by two occurrences of every term."""
-    return 1 + _whole(F.lit(UNIT) * (n + 2).cast("decimal(20,0)"), F.col(total) + 2 * F.col(terms))
+    # Sorting compares the first key before all others, so that is the one with many values.
+    shards = term_runs(docs).repartition("term", "lang").sortWithinPartitions("term", "lang")
+    return shards.mapInArrow(merge, "lang string, term string, source string, n_lang long, n long")
 
 
 def _whole(a: Column, b: Column) -> Column:
@@ -91,6 +120,12 @@ def _whole(a: Column, b: Column) -> Column:
     return F.call_function("div", a, F.nullif(b, F.lit(0)))
 
 
+def share(n: Column, total: str, terms: str) -> Column:
+    """1 + the share of a term with ``n`` occurrences, in billionths and smoothed by two occurrences of every term."""
+    part, whole = n + 2, F.col(total) + 2 * F.col(terms)
+    return 1 + F.when(part < 2**63 // UNIT, _whole(UNIT * part, whole)).otherwise(_whole(F.lit(UNIT) * part.cast("decimal(20,0)"), whole))
+
+
 def distance(p: Column, q: Column) -> Column:
     """The whole part of (p - q)^2 / (p + q)."""
     return _whole((p - q) * (p - q), p + q)
@@ -102,7 +137,7 @@ def _pair_corrections(shares: DataFrame) -> DataFrame:
         return (p - q) ** 2 // (p + q)
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, sums = None, {}
+        sums: dict[tuple[int, int], int] = {}
 
         def add(columns: list[np.ndarray]) -> None:
             term, source, p, none = columns
@@ -121,20 +156,13 @@ def _pair_corrections(shares: DataFrame) -> DataFrame:
             sums.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["a", "b", "value"])
 
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            same = [table.column(c).combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "term")]
-            number = np.cumsum((np.diff(same[0], prepend=-1) != 0) | (np.diff(same[1], prepend=-1) != 0))
-            whole = int(np.searchsorted(number, number[-1])) if len(number) else 0
-            rest = table.slice(whole)  # the last term may go on in the next batch
-            add([number[:whole], *(table.column(c).to_numpy()[:whole] for c in ("source", "p", "none"))])
+        for first, table in _whole_terms(batches):
+            add([np.repeat(first, np.diff(first, append=len(table))), *(table.column(c).to_numpy() for c in ("source", "p", "none"))])
             if len(sums) > PAIRS:
                 yield result()
-        if rest is not None:
-            add([np.zeros(len(rest), np.int64), *(rest.column(c).to_numpy() for c in ("source", "p", "none"))])
         yield result()
 
-    return (shares.select("lang", "term", "source", "p", "none").repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
+    return (shares.select("lang", "term", "source", "p", "none").repartition("term", "lang").sortWithinPartitions("term", "lang", "source")
             .mapInArrow(correct, "a long, b long, value long"))
 
 
@@ -156,13 +184,14 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int = TOP_
     group = ["lang", "source"]
     terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all_lang"))
     groups = (docs.select(group).distinct().join(counts.groupBy(group).agg(F.sum("n").alias("all")), group, "left").join(terms, "lang", "left")
-              .na.fill(0, ["all", "terms", "all_lang"]).withColumn("none", F.coalesce(share(F.lit(0), "all", "terms"), F.lit(1)))
+              .na.fill(0, ["all", "terms", "all_lang"]).withColumn("none", F.coalesce(share(F.lit(0).cast("long"), "all", "terms"), F.lit(1)))
               .withColumn("id", F.monotonically_increasing_id()))
     groups = written(groups, "audited_sources")
     small = if_small(groups)
-    shares = counts.join(small, group).withColumn("p", share(F.col("n"), "all", "terms"))
+    shares = written(counts.join(small, group).select(*group, "term", "id", "none", share(F.col("n"), "all", "terms").alias("p"),
+                                                      share(F.col("n_lang"), "all_lang", "terms").alias("q")), "term_shares")
 
-    apart = shares.withColumn("q", share(F.col("n_lang"), "all_lang", "terms")).where("p > q")
+    apart = shares.where("p > q")
     apart = apart.select(*group, F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
 
     other = small.select("lang", F.col("id").alias("b"), F.col("none").alias("b_none"))
