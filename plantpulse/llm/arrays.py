@@ -16,6 +16,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+PART = 1 << 24  # bytes worked on at once within one text
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = (np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 _POWERS = np.ones(1, np.uint64)
@@ -84,6 +86,9 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         return np.empty(0, np.uint64)
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
+    if first[-1] > PART:  # in parts, so that a very long text takes no more memory than a part of it
+        cuts = np.unique(np.searchsorted(first, np.arange(0, first[-1] + PART + 1, PART)))
+        return np.concatenate([hash_runs(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a]) for a, b in zip(cuts, cuts[1:])])
     within = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(first, lengths)
     if first[-1] + lengths[-1] == len(data) and starts[0] == 0:
         own = data

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.llm.arrays import LOWER, SPACE, chunks, hash_runs, mix, runs, signed, text_bytes
-from plantpulse.llm.tables import components, in_blocks, row_key, written
+from plantpulse.llm.tables import components, in_blocks, result_table, row_key, written
 
 WORDS = 5        # words per shingle
 LIKENESS = 80    # percent of the union that two sets must share
@@ -187,6 +187,7 @@ def _links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+@result_table("near_duplicates")
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = LIKENESS) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets share at least ``percent`` percent of their union.
 

@@ -18,9 +18,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur more than once."""
+    """What is left of each document without the strings of 400 bytes that occur more than once, and how much of it is in repeated passages of over 50 words."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    return repeated_text.remove_repeats(docs, keep_text=False)
+    return repeated_text.remove_repeats(docs, keep_text=False, words=50, cut_passages=False)
 
 
 def fingerprinted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +13,47 @@ from plantpulse.session import ensure_utc, run_folder, ship_package
 from plantpulse.sources.tables import table_path
 
 
+# Folders of the tables that the operator at work has written, if it removes them at its end.
+_WORK: ContextVar[list[str] | None] = ContextVar("work tables", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back, so that lost executors cost no recomputation."""
     ship_package(df.sparkSession)
     path = run_folder(df.sparkSession, name)
+    if (work := _WORK.get()) is not None:
+        work.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(df: DataFrame, most: int = 100_000) -> DataFrame:
-    """Marks a written table of up to ``most`` short rows for a broadcast; a larger one joins by a shuffle."""
-    return F.broadcast(df) if df.count() <= most else df
+def result_table(name: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Makes a function write the DataFrame that it returns, and then remove the tables written on the way there."""
+    def decorate(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(build)
+        def run(*args, **kwargs) -> DataFrame:
+            work: list[str] = []
+            outer = _WORK.set(work)
+            try:
+                made = build(*args, **kwargs)
+                _WORK.reset(outer)
+                result = written(made, name)
+            except BaseException:
+                if _WORK.get() is work:
+                    _WORK.reset(outer)
+                raise
+            jvm, conf = result.sparkSession._jvm, result.sparkSession._jsc.hadoopConfiguration()
+            for path in work:
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(conf).delete(folder, True)
+            return result
+        return run
+    return decorate
+
+
+def if_small(df: DataFrame, most: int = 100_000, items: Column | None = None) -> DataFrame:
+    """Marks a written table of up to ``most`` short rows, or ``items`` in them, for a broadcast; a larger one joins by a shuffle."""
+    return F.broadcast(df) if (df.agg(F.sum(F.lit(1) if items is None else items)).first()[0] or 0) <= most else df
 
 
 def row_key(*columns: str) -> Column:

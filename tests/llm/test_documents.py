@@ -64,6 +64,28 @@ def test_repeated_text_equals_brute_force(docs, rows, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeats_in_parts_of_a_long_text(docs, monkeypatch):
+    columns = ["doc_id", "n_bytes", "n_spans", "kept_sha256", "n_passage_bytes"]
+    whole = {tuple(r) for r in repeated_text.remove_repeats(docs, words=50).select(columns).collect()}
+    monkeypatch.setattr(repeated_text, "PART", 700)
+    assert whole == {tuple(r) for r in repeated_text.remove_repeats(docs, words=50).select(columns).collect()}
+
+
+@pytest.mark.parametrize("least", [3, 12])
+def test_passages_of_many_words_equal_brute_force(docs, rows, least):
+    texts = [[(m.start(), m.end(), m[0]) for m in re.finditer(rb"[^ \t\n\v\f\r]+", (r[1] or "").encode())] for r in rows]
+    seen = Counter(tuple(w[2] for w in t[i:i + least]) for t in texts for i in range(len(t) - least + 1))
+    expected = Counter()
+    for row, t in zip(rows, texts):
+        inside = np.zeros(len((row[1] or "").encode()), bool)
+        for i in range(len(t) - least + 1):
+            if seen[tuple(w[2] for w in t[i:i + least])] > 1:
+                inside[t[i][0]:t[i + least - 1][1]] = True
+        expected[row[0], int(inside.sum())] += 1
+    found = repeated_text.remove_repeats(docs, words=least - 1, cut_passages=False)
+    assert Counter(map(tuple, found.select("doc_id", "n_passage_bytes").collect())) == expected
+
+
 def test_large_groups_of_suffixes_are_cut_into_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in repeated_text.remove_repeats(docs, keep_text=False).select("doc_id", "n_bytes", "kept_sha256").collect()}
     monkeypatch.setattr(repeated_text, "BLOCK", 2)
