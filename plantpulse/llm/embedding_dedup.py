@@ -10,6 +10,7 @@ threshold are computed exactly.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.llm.tables import components, written
+from plantpulse.llm.tables import components, if_small, in_blocks, written
 
 COSINE = 0.93
 MISS = 1e-3        # chance that a pair just at the threshold shares no bucket; far smaller for closer pairs
 CONFIDENCE = 4.5   # standard errors of the upper bound
 PER_BUCKET = 4     # unrelated vectors of one label per bucket, about
 ROWS = 1024        # vectors compared with their bucket at a time
+BLOCK = 2000       # vectors of a bucket compared in one task; a pair of such blocks at most
 
 
 def plan_bands(largest: int, cosine: float = COSINE, miss: float = MISS) -> tuple[int, int]:
@@ -34,6 +36,7 @@ def plan_bands(largest: int, cosine: float = COSINE, miss: float = MISS) -> tupl
     return bits, math.ceil(math.log(miss) / math.log(1 - same))
 
 
+@functools.lru_cache(16)
 def rotation(dimension: int, size: int) -> np.ndarray:
     """``size`` rows of stacked random rotations, scaled so that lengths stay the same."""
     rng = np.random.default_rng(dimension)
@@ -50,11 +53,10 @@ def _encode(classes: DataFrame, bits: int, bands: int) -> DataFrame:
     size = bits * bands
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns: dict[int, np.ndarray] = {}
         for batch in batches:
             for d in np.unique(batch.column(2).to_numpy()):
                 own = batch.filter(pa.array(batch.column(2).to_numpy() == d))
-                turn = turns.setdefault(int(d), rotation(int(d), size))
+                turn = rotation(int(d), size)
                 x = _matrix(own.column(3), int(d)).astype(np.float64)
                 x /= np.abs(x).max(1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -77,17 +79,17 @@ def _candidates(codes: DataFrame, bits: int, bands: int, cosine: float) -> DataF
     size = bits * bands
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns: dict[int, np.ndarray] = {}
         held: list[tuple] = []
         bucket = None
 
         def pairs() -> Iterator[pa.RecordBatch]:
-            keys = np.array([h[0] for h in held], np.int64)
+            keys, own = np.array([h[0] for h in held], np.int64), np.array([h[5] for h in held])
+            across = bucket[1] != bucket[2]  # pairs within a part meet in the part's own block
             code = np.array([h[2] for h in held], np.int32)
             factor = np.array([h[3] for h in held], np.float32)
             x = np.stack([np.frombuffer(h[4], np.int8) for h in held]).astype(np.float32)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            turn = turns.setdefault(x.shape[1], rotation(x.shape[1], size))
+            turn = rotation(x.shape[1], size)
             signs = ((code[:, :, None] >> np.arange(bits)) & 1).reshape(len(held), size).astype(np.float32) * 2 - 1
             signs /= math.sqrt(size) * factor[:, None]
             error = CONFIDENCE * np.sqrt(np.maximum(1 - factor ** 2, 0)) / factor / math.sqrt(size - 1) + 0.01
@@ -95,7 +97,7 @@ def _candidates(codes: DataFrame, bits: int, bands: int, cosine: float) -> DataF
                 estimate = (x[at:at + ROWS] @ turn.T) @ signs.T
                 a, b = np.nonzero(estimate + error >= cosine)
                 a += at
-                ok = keys[a] < keys[b]
+                ok = (keys[a] < keys[b]) & ((own[a] != own[b]) | (not across))
                 a, b = a[ok], b[ok]
                 if len(a):
                     first = np.concatenate([(code[a[i:i + 65536]] == code[b[i:i + 65536]]).argmax(1) for i in range(0, len(a), 65536)])
@@ -103,18 +105,24 @@ def _candidates(codes: DataFrame, bits: int, bands: int, cosine: float) -> DataF
                     yield pa.RecordBatch.from_arrays([pa.array(keys[a[ok]]), pa.array(keys[b[ok]])], ["a", "b"])
 
         for batch in batches:
-            for b, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if b != bucket:
+            for *key, band, code, factor, coarse, own, name in zip(*(c.to_pylist() for c in batch.columns)):
+                row = name, band, code, factor, coarse, own
+                if key != bucket:
                     if len(held) > 1:
                         yield from pairs()
-                    bucket, held = b, []
+                    bucket, held = key, []
                 held.append(row)
         if len(held) > 1:
             yield from pairs()
 
+    codes = written(codes, "vector_codes")
     placed = codes.select("key", "label", "size", "code", "factor", "coarse", F.posexplode("code").alias("band", "part"))
-    return (placed.select(F.xxhash64("label", "size", "band", "part").alias("bucket"), "key", "band", "code", "factor", "coarse")
-            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "a long, b long"))
+    placed = placed.select(F.xxhash64("label", "size", "band", "part").alias("bucket"), "key", "band", "code", "factor", "coarse")
+    large = written(placed.groupBy("bucket").agg(F.count("*").alias("held")).where(F.col("held") > BLOCK), "vector_buckets")
+    placed = in_blocks(placed.join(if_small(large), "bucket", "left").na.fill(1, ["held"]), "bucket", "held", "key", BLOCK)
+    block = ["bucket", "block_i", "block_j"]
+    return (placed.select(*block, "band", "code", "factor", "coarse", "block_own", "key")
+            .repartition(*block).sortWithinPartitions(*block).mapInArrow(compare, "a long, b long"))
 
 
 def _exact(pairs: DataFrame, cosine: float) -> DataFrame:

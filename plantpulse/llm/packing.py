@@ -25,6 +25,7 @@ from plantpulse.llm.tables import running_total, written
 
 CAPACITY = 2048
 END_ID = 1
+MARKS = {"<|endoftext|>": 50256}  # texts that are one id wherever they stand, which the rank file leaves out
 PIECES = "doc_id long, row long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -41,11 +42,12 @@ class CachedTokenizer:
     be cut before white space without changing its ids.
     """
 
-    def __init__(self, ranks: bytes, keep: int = 1 << 20):
+    def __init__(self, ranks: bytes, marks: dict[str, int] = MARKS, keep: int = 1 << 20):
         import tiktoken
         lines = (line.split() for line in ranks.splitlines() if line)
         tokens = {base64.b64decode(t): int(r) for t, r in lines}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={}, mergeable_ranks=tokens)
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens=marks, mergeable_ranks=dict(tokens))
+        tokens |= {mark.encode(): i for mark, i in marks.items()}
         self.lengths = np.zeros(max(tokens.values()) + 1, np.int64)
         self.lengths[list(tokens.values())] = [len(t) for t in tokens]
         self.keep = keep
@@ -66,9 +68,9 @@ class CachedTokenizer:
         hashes, starts, ends = hashes[order], starts[order], ends[order]
         n, raw = int(joined.sum()), data.tobytes()
         text = b"".join(raw[s:e] for s, e in zip(starts[:n], ends[:n])).decode()
-        ids = self.bpe.encode_to_numpy(text).astype(np.uint32)
+        ids = self.bpe.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
         stop = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(ends[:n] - starts[:n])) + 1
-        rest = [self.bpe.encode_ordinary(raw[s:e].decode()) for s, e in zip(starts[n:], ends[n:])]
+        rest = [self.bpe.encode(raw[s:e].decode(), allowed_special="all") for s, e in zip(starts[n:], ends[n:])]
         count = np.concatenate([np.diff(stop, prepend=0), np.fromiter(map(len, rest), np.int64, len(rest))]).astype(np.int64)
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.uint32)])

@@ -120,7 +120,7 @@ def in_blocks(df: DataFrame, group: str, size: str, member: str, most: int) -> D
 
     A group of up to ``most`` rows is one block. A larger one is cut into parts
     by a hash of ``member``, and each pair of parts makes a block. Adds the
-    columns ``block_i`` and ``block_j``.
+    columns ``block_i`` and ``block_j``, and ``block_own``, the row's own part.
     """
     parts = F.ceil(F.col(size) / F.lit(most)).cast("int")
     mine = F.pmod(F.xxhash64(F.col(member), F.lit(3)), parts).cast("int")
@@ -128,7 +128,7 @@ def in_blocks(df: DataFrame, group: str, size: str, member: str, most: int) -> D
     other = F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))
     return (df.withColumn("__other", other)
             .withColumn("block_i", F.least("__mine", "__other")).withColumn("block_j", F.greatest("__mine", "__other"))
-            .drop("__parts", "__mine", "__other"))
+            .withColumnRenamed("__mine", "block_own").drop("__parts", "__other"))
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -191,11 +191,13 @@ def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
     assert tenths[False].min() > 0.5 * tenths[False].mean()
 
 
-def test_packing_round_trip(docs, rows, empty):
+def test_packing_round_trip(spark, docs, rows, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    marks = ["<|endoftext|>", "a<|endoftext|>b c", "x  <|endoftext|>\n\n<|endoftext|> y", "<|endoftext| >", "é <|endoftext|>é"]
+    marked = [(1000 + i, t, "aa", "s", None) for i, t in enumerate(marks)]
+    docs, rows = docs.unionByName(spark.createDataFrame(marked, SCHEMA)), rows + marked
     ranks = packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     found = packing.pack_documents(docs, ranks).toPandas()
     expected = Counter()

@@ -74,7 +74,9 @@ def test_main_text_is_whole_without_article_and_under_misleading_labels(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: r[2] for i, r in enumerate(rows)}
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [2000, 3])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.standard_normal((12, 16))
     rows = [(i, (base[i % 12] + rng.standard_normal(16) * 0.12 * (i % 4)).tolist(), int(i % 12 % 3)) for i in range(120)]
