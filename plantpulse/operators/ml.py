@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from plantpulse.config import DEFAULTS, PROCESS_SENSORS
 from plantpulse.functions import columns as C
 from plantpulse.functions.quantiles import order_statistics
+from plantpulse.operators.neighbours import nearest_neighbours
 from plantpulse.session import checkpoint_root
 
 FEATURES = PROCESS_SENSORS + ("power_W", "temp_diff_K")
@@ -273,84 +274,6 @@ def predict_svm(model: dict, df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- nearest neighbours
 
-def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, features: Sequence[str],
-                       group: str | None = None, exclude_self: bool = False, max_rounds: int = 24) -> DataFrame:
-    """Exact k nearest training rows of each test row: (uid, t_uid, t_label, dist, rank), ties by uid.
-
-    Both inputs carry ``uid``, ``label`` and the (already scaled) features. Search
-    uses a grid: each round joins test rows to training rows of the 3^d cells around
-    them (an equi-join on cell keys, plus ``group`` when given). A test row is
-    settled once k candidates (or every other row of its group, if fewer) lie
-    within the cell width, since any row outside those cells is farther;
-    unsettled rows retry with a doubled width. The first width follows the size
-    of the row's group, so sparse groups do not start from a dense group's cells.
-    """
-    checkpoint_root(train.sparkSession)
-    g = [group] if group else []
-    d = len(features)
-    density = (2 * math.pi) ** (-d / 2)
-    tr = train.select(F.col("uid").alias("t_uid"), F.col("label").alias("t_label"),
-                      *[F.col(gc).alias(f"_tg_{gc}") for gc in g],
-                      *[F.col(c).alias(f"t_{c}") for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = tr.groupBy(*[f"_tg_{gc}" for gc in g]).agg(F.count(F.lit(1)).alias("_gn"))
-    sizes = sizes.withColumn("_w0", F.pow(F.lit(2.0 * k) / (F.col("_gn") * density), 1.0 / d))
-    need = F.least(F.lit(k), F.col("_gn") - (1 if exclude_self else 0))
-    sizes = sizes.withColumn("_need", need).where(F.col("_need") > 0)
-    # Among training rows at the very same point only the k (k+1 if a query may be one of them) smallest
-    # uids can ever be chosen, so each point keeps just those: first per salted slice of the point, then
-    # per point, so a point shared by millions of rows is never gathered in one task.
-    keep = k + (1 if exclude_self else 0)
-    point = [*[f"_tg_{gc}" for gc in g], *[f"t_{c}" for c in features]]
-    tr = tr.withColumn("_s", F.pmod(F.xxhash64("t_uid"), F.lit(64)))
-    for part in (point + ["_s"], point):
-        tr = tr.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy("t_uid"))).where(
-            F.col("_r") <= keep).drop("_r")
-    tr = tr.drop("_s")
-    if g:
-        tr_w = tr.join(sizes.select(f"_tg_{group}", "_w0"), f"_tg_{group}")
-        pending = test.select("uid", *g, *[F.col(c).alias(f"q_{c}") for c in features]).join(
-            sizes.select(F.col(f"_tg_{group}").alias(group), "_w0", "_need"), group)
-    else:
-        one = sizes.first()
-        tr_w = tr.withColumn("_w0", F.lit(one["_w0"]))
-        pending = test.select("uid", *[F.col(c).alias(f"q_{c}") for c in features]).withColumns(
-            {"_w0": F.lit(one["_w0"]), "_need": F.lit(one["_need"])})
-    tr_w = tr_w.persist(StorageLevel.MEMORY_AND_DISK)
-    pending = pending.checkpoint()
-    offsets = F.array(*[F.lit(x) for x in range(-1, 2)])
-    settled = []
-    for r in range(max_rounds):
-        scale = float(2 ** r)
-        t_cells = tr_w.select("*", F.array(*[F.floor(F.col(f"t_{c}") / (F.col("_w0") * scale)).cast("long")
-                                             for c in features]).alias("cell")).drop("_w0")
-        q = pending
-        for i, c in enumerate(features):
-            q = q.withColumn(f"_o{i}", F.explode(offsets))
-        q = q.select("*", F.array(*[(F.floor(F.col(f"q_{c}") / (F.col("_w0") * scale)) + F.col(f"_o{i}")).cast("long")
-                                    for i, c in enumerate(features)]).alias("cell"))
-        cond = [q["cell"] == t_cells["cell"]] + [q[gc] == t_cells[f"_tg_{gc}"] for gc in g]
-        pairs = q.join(t_cells, cond).select(
-            "uid", "t_uid", "t_label", "_w0", "_need",
-            F.sqrt(sum((F.col(f"q_{c}") - F.col(f"t_{c}")) ** 2 for c in features)).alias("dist"))
-        if exclude_self:
-            pairs = pairs.where(F.col("uid") != F.col("t_uid"))
-        w = Window.partitionBy("uid").orderBy("dist", "t_uid")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_need"))
-        # Each round's candidates and the rows still open are written to the checkpoint folder, which
-        # keeps the plan of the next round short and survives the loss of an executor.
-        top = top.withColumn("_ok", F.count_if(F.col("dist") <= F.col("_w0") * scale).over(
-            Window.partitionBy("uid")) >= F.col("_need")).checkpoint()
-        settled.append(top.where("_ok").select("uid", "t_uid", "t_label", "dist", "rank"))
-        done = top.where("_ok").select("uid").distinct()
-        pending = pending.join(done, "uid", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def standardise(train: DataFrame, others: Sequence[DataFrame], features: Sequence[str]):
     """Scale features by the training mean and population deviation (NULL read as 0 beforehand)."""
     row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
@@ -359,7 +282,7 @@ def standardise(train: DataFrame, others: Sequence[DataFrame], features: Sequenc
     return [df.withColumns(z) for df in (train, *others)]
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 7, features: Sequence[str] = PROCESS_SENSORS) -> DataFrame:
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 7, features: Sequence[str] = FEATURES) -> DataFrame:
     """Vote of the k nearest standardised training rows; the most frequent label wins, ties alphabetical."""
     tr, te = standardise(train, [test], features)
     nb = nearest_neighbours(tr, te, k, features)

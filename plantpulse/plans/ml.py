@@ -69,11 +69,10 @@ def train_svm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_classify(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
-    """Nearest-neighbour vote; readings whose uid is a multiple of five form the test set."""
-    frame = ml.model_frame(readings(spark, base))
-    test = frame.where(F.pmod("uid", F.lit(5)) == 0)
-    train = frame.where(F.pmod("uid", F.lit(5)) != 0)
-    return ml.knn_classify(train, test, k)
+    """Nearest-neighbour vote for the test readings of the common split; training readings have none."""
+    data = ml.sized(ml.stratified_split(ml.model_frame(readings(spark, base))))
+    voted = ml.knn_classify(data.where("split = 'train'"), data.where("split = 'test'"), k)
+    return data.select("uid", "split").join(voted, "uid", "left")
 
 
 def ensemble_vote(spark: SparkSession, base: str, soft: bool = True, parallelism: int = 5,

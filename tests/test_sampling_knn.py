@@ -1,12 +1,15 @@
-"""Exact row numbering and draws inside skewed groups, and the grid nearest-neighbour search against brute force."""
+"""Exact row numbering and draws inside skewed groups, and the nearest-neighbour search against brute force."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from plantpulse.functions.sampling import draw_with_replacement, expand, index_within
-from plantpulse.operators.ml import nearest_neighbours
+from plantpulse.functions.space_tree import Neighbours
+from plantpulse.operators import ml, neighbours
+from plantpulse.operators.neighbours import nearest_neighbours
 
 
 def _skewed(spark):
@@ -60,11 +63,15 @@ def _brute(train, test, k, group_of=None, exclude_self=False):
     return out
 
 
-def test_grid_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("rows, queries", [(4096, 20_000), (20, 7)])
+def test_knn_matches_brute_force(spark, monkeypatch, rows, queries):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", rows)
+    monkeypatch.setattr(neighbours, "PART_QUERIES", queries)
     rng = np.random.default_rng(0)
     pts = rng.normal(size=(400, 3))
+    pts[300:380] = pts[300:380] / 1e4  # a dense cluster of different points
     pts[:40] = pts[0]            # repeated points: ties resolved by uid
-    pts[399] = [25.0, -30.0, 8]  # a far outlier needs many widening rounds
+    pts[399] = [25.0, -30.0, 8]  # a far outlier lies beyond all cells
     labels = ["A" if i % 7 else "B" for i in range(400)]
     rows = [(i, labels[i], *map(float, pts[i])) for i in range(400)]
     df = spark.createDataFrame(rows, "uid long, label string, x double, y double, z double")
@@ -79,3 +86,30 @@ def test_grid_knn_matches_brute_force(spark):
         assert set(by) == set(want)
         for u, lst in by.items():
             assert [t for _, t in sorted(lst)] == want[u], (group, u)
+
+
+def test_search_visits_few_cells_of_a_dense_cluster():
+    """Twice the points of one cluster must not cost four times the distances."""
+    rng, looked = np.random.default_rng(3), []
+    for n in (20_000, 40_000):
+        points = rng.normal(size=(n, 3)) / 1e6
+        known = Neighbours(points, np.arange(n))
+        sizes = [len(m) for m in known.tree.members]
+        query, point, square = known.search(points[:500], 5, np.full(500, np.inf))
+        assert (point[query == 7] == np.lexsort((np.arange(n), ((points - points[7]) ** 2).sum(1)))[:5]).all()
+        far = square[np.searchsorted(query, np.arange(500), "right") - 1]
+        looked.append((known.tree.apart(points[:500]) <= far[:, None]).sum() * max(sizes))
+    assert looked[1] < 1.5 * looked[0]
+
+
+def test_knn_votes_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "ABC"[int(rng.integers(3))], *map(float, rng.normal(size=2)), 5.0) for i in range(200)]
+    frame = spark.createDataFrame(rows, "uid long, label string, x double, y double, z double")
+    found = {r["uid"]: (r["predicted_fault"], r["votes"]) for r in ml.knn_classify(frame.where("uid >= 60"), frame.where("uid < 60"), 7, ["x", "y", "z"]).collect()}
+    train = np.array([r[2:4] for r in rows[60:]])
+    scale = train.std(0)
+    for uid, _, x, y, _ in rows[:60]:
+        near = np.lexsort((np.arange(140), (((train - [x, y]) / scale) ** 2).sum(1)))[:7]
+        votes = sorted((-sum(rows[60 + i][1] == c for i in near), c) for c in "ABC")
+        assert found[uid] == (votes[0][1], -votes[0][0])
