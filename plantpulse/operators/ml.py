@@ -36,11 +36,16 @@ def hash_unit(seed: int, *cols) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
 
 
+def model_inputs(readings: DataFrame, *kept: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """uid, the columns ``kept`` and the features with NULL/NaN read as 0."""
+    d = readings.withColumns({"power_W": C.power_w(), "temp_diff_K": C.temp_diff_k()})
+    return d.select("uid", *kept,
+                    *[F.when(F.col(c).isNull() | F.isnan(c), 0.0).otherwise(F.col(c)).alias(c) for c in features])
+
+
 def model_frame(readings: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """uid, label (first failure flag or Normal), machine_failure and the features with NULL/NaN read as 0."""
-    d = readings.withColumns({"power_W": C.power_w(), "temp_diff_K": C.temp_diff_k(), "label": C.fault_label()})
-    return d.select("uid", "label", "machine_failure",
-                    *[F.when(F.col(c).isNull() | F.isnan(c), 0.0).otherwise(F.col(c)).alias(c) for c in features])
+    return model_inputs(readings.withColumn("label", C.fault_label()), "label", "machine_failure", features=features)
 
 
 def sized(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
@@ -153,7 +158,14 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def _indexer() -> StringIndexer:
-    return StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
+    return StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="error")
+
+
+def _fitted(stages: Sequence, train: DataFrame) -> PipelineModel:
+    """A model of exactly the classes in ``train``; rows of other classes can still be predicted."""
+    model = Pipeline(stages=[_indexer(), *stages]).fit(train)
+    model.stages[0].setHandleInvalid("keep")
+    return model
 
 
 def _assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -169,7 +181,7 @@ def fit_forest(train: DataFrame, trees: int = DEFAULTS.forest_trees, depth: int
                                 seed=seed, **params)
     if weight:
         rf.setWeightCol(weight)
-    return Pipeline(stages=[_indexer(), _assembler(features), rf]).fit(spread(train))
+    return _fitted([_assembler(features), rf], spread(train))
 
 
 def fit_gbt(train: DataFrame, stages: int = 100, depth: int = 5, rate: float = 0.1, seed: int = DEFAULTS.seed,
@@ -177,7 +189,7 @@ def fit_gbt(train: DataFrame, stages: int = 100, depth: int = 5, rate: float = 0
     """Multiclass boosting as one binary boosted-tree model per class, fitted in parallel."""
     gbt = GBTClassifier(maxIter=stages, maxDepth=depth, stepSize=rate, seed=seed, **params)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_idx", parallelism=parallelism)
-    return Pipeline(stages=[_indexer(), _assembler(features), ovr]).fit(train)
+    return _fitted([_assembler(features), ovr], train)
 
 
 def fit_logistic(train: DataFrame, iterations: int = 500, weight: str | None = "weight",
@@ -193,7 +205,7 @@ def fit_logistic(train: DataFrame, iterations: int = 500, weight: str | None = "
     if weight:
         lr.setWeightCol(weight)
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
-    return Pipeline(stages=[_indexer(), _assembler(features), scaler, lr]).fit(train)
+    return _fitted([_assembler(features), scaler, lr], train)
 
 
 def probabilities(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -223,6 +235,12 @@ def decode(probs: DataFrame, labels: Sequence[str], prob_name: str = "fault_conf
     return probs.select("*", F.element_at(arr, idx.cast("int")).alias("predicted_fault"), best.alias(prob_name))
 
 
+def classify(model: PipelineModel, readings: DataFrame) -> DataFrame:
+    """(uid, predicted_fault, fault_confidence) of readings that need no failure flags, by a fitted or loaded model."""
+    scored = PipelineModel(model.stages[1:]).transform(model_inputs(readings))
+    return decode(scored.select("uid", vector_to_array("probability").alias("probs")), labels_of(model)).drop("probs")
+
+
 def predict(model: PipelineModel, df: DataFrame, prob_name: str = "fault_confidence") -> DataFrame:
     return decode(probabilities(model, df), labels_of(model), prob_name)
 
@@ -256,7 +274,7 @@ def fit_svm(train: DataFrame, dims: int = 64, seed: int = DEFAULTS.seed, paralle
     svc = LinearSVC(maxIter=100, regParam=0.01, weightCol="weight")
     ovr = OneVsRest(classifier=svc, featuresCol="features", labelCol="label_idx", weightCol="weight",
                     parallelism=parallelism)
-    margins = Pipeline(stages=[_indexer(), VectorAssembler(inputCols=cols, outputCol="features"), ovr]).fit(rff)
+    margins = _fitted([VectorAssembler(inputCols=cols, outputCol="features"), ovr], rff)
     scored = margins.transform(rff).select("label_idx", "weight", F.col("rawPrediction").alias("margins"))
     calib = LogisticRegression(featuresCol="margins", labelCol="label_idx", family="multinomial", maxIter=100,
                                weightCol="weight").fit(scored)

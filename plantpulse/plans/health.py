@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.config import PROCESS_SENSORS
 from plantpulse.operators import anomaly, cleaning, health, ml, windows
 from plantpulse.operators import store as ST
+from plantpulse.plans.ml import fit_fault_forest
 from plantpulse.plans.readings import output_folder, readings
 from plantpulse.sources.tables import Store
 
@@ -80,3 +82,40 @@ def batch_health_run(spark: SparkSession, base: str, out: str | None = None) ->
     ST.append_new(spark, ST.new_assets_for(result, s.assets), os.path.join(out, "store_assets_added"), ["asset_id"])
     ST.append_new(spark, ST.scores_for_load(result), os.path.join(out, "store_health_scores"), ["score_id"])
     return result
+
+
+def save_models(spark: SparkSession, log: DataFrame, out: str) -> str:
+    """Fit the fault forest and the anomaly forest on readings (one row per uid) and save both under ``out``."""
+    fit_fault_forest(log, out)
+    _forest(spark, log, out)
+    return out
+
+
+def score_with_models(spark: SparkSession, log: DataFrame, models: str) -> DataFrame:
+    """Fault type and confidence, anomaly score, health, status and action of readings, by the models saved under ``models``.
+
+    Nothing is fitted here. The anomaly score is rescaled over the readings given; all else
+    depends on the reading alone.
+    """
+    faults = ml.classify(PipelineModel.load(os.path.join(models, "model")), log)
+    forest = spark.read.parquet(os.path.join(models, "isolation_forest"))
+    normal = anomaly.score(log.select("uid", *PROCESS_SENSORS), forest, PROCESS_SENSORS).select("uid", "anomaly_score")
+    return (health.score_readings(log, faults).join(normal, "uid")
+            .select("uid", "asset_id", "fault_type", "confidence", "anomaly_score", "health_score", "health_status", "recommendation",
+                    "power_W", "temp_diff_K"))
+
+
+def score_new_readings(spark: SparkSession, base: str, since: str = "2024-12-01", models: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Score the readings recorded from ``since`` (UTC) on with saved models.
+
+    Without a folder of ``models``, they are first fitted on the earlier readings and saved.
+    Readings outside the accepted limits are written with their violations and not scored.
+    """
+    out = out or output_folder(spark, "score_new_readings", base)
+    log = readings(spark, base)
+    new = F.col("recorded_at") >= F.lit(since).cast("timestamp")
+    models = models or save_models(spark, log.where(~new), out)
+    checked = cleaning.check_ranges(log.where(new))
+    checked.where("not ok").select("uid", "asset_id", "recorded_at", "violations").write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    return score_with_models(spark, checked.where("ok").drop("ok", "violations"), models)

@@ -17,7 +17,11 @@ from plantpulse.plans.readings import output_folder, readings
 
 def labelled(spark: SparkSession, base: str) -> DataFrame:
     """The model frame of the reading log (one row per uid) with its 80/20 split and balanced weights."""
-    frame = ml.sized(ml.model_frame(readings(spark, base)))  # finding the split reads it several times
+    return split_frame(readings(spark, base))
+
+
+def split_frame(log: DataFrame) -> DataFrame:
+    frame = ml.sized(ml.model_frame(log))  # finding the split reads it several times
     split = ml.sized(ml.class_weights(ml.stratified_split(frame)))
     frame.unpersist()
     return split
@@ -41,8 +45,11 @@ def _holdout_report(pred: DataFrame) -> DataFrame:
 
 def fault_classifier_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Train the balanced fault forest on the stratified 80%, save it with its hold-out report, predict all."""
-    out = out or output_folder(spark, "fault_classifier_run", base)
-    data = labelled(spark, base)
+    return fit_fault_forest(readings(spark, base), out or output_folder(spark, "fault_classifier_run", base))
+
+
+def fit_fault_forest(log: DataFrame, out: str) -> DataFrame:
+    data = split_frame(log)
     model = ml.fit_forest(data.where(F.col("split") == "train"))
     model.write().overwrite().save(os.path.join(out, "model"))
     pred = ml.predict(model, data).join(data.select("uid", "split"), "uid")

@@ -41,3 +41,38 @@ def test_forest_and_logistic_beat_the_baseline(spark, small):
         assert ml.macro_f1(pred)["f1_macro"] > base + margin
         conf = pred.agg(F.min("fault_confidence"), F.max("fault_confidence")).first()
         assert 1 / 6 - 1e-9 <= conf[0] and conf[1] <= 1.0
+
+
+def test_saved_models_score_new_readings_without_a_fit(spark, tiny, tmp_path, monkeypatch):
+    from plantpulse.operators import anomaly
+    from plantpulse.plans import health
+    first = {r["uid"]: r for r in health.score_new_readings(spark, tiny, out=str(tmp_path / "first")).collect()}
+
+    def refit(*args, **kwargs):
+        raise AssertionError("a model was fitted while scoring")
+
+    monkeypatch.setattr(ml, "fit_forest", refit)
+    monkeypatch.setattr(anomaly, "fit_isolation_forest", refit)
+    later = {r["uid"]: r for r in health.score_new_readings(spark, tiny, "2024-12-15", str(tmp_path / "first"), str(tmp_path / "second")).collect()}
+    assert later and set(later) < set(first)
+    assert all(r["fault_type"] == first[u]["fault_type"] and abs(r["confidence"] - first[u]["confidence"]) < 1e-12 for u, r in later.items())
+    assert {r["fault_type"] for r in first.values()} <= {"Normal", "TWF", "HDF", "PWF", "OSF", "RNF"}
+    rejected = spark.read.parquet(str(tmp_path / "first" / "rejected"))
+    assert rejected.where("size(violations) = 0").count() == 0 and not {r["uid"] for r in rejected.collect()} & set(first)
+
+
+def test_resampled_folds_hold_no_row_of_the_fold_held_out(spark):
+    from plantpulse.plans.selection import OVERSAMPLING, grown_folds
+    rows = [(i, "AB"[i % 10 == 0], i % 5, float(i % 17), float(i % 23)) for i in range(300)]
+    rows = [(u, c, (u // 10) % 5, x, y) for u, c, _, x, y in rows]
+    frame = spark.createDataFrame(rows, "uid long, label string, fold int, x double, y double")
+    for name in OVERSAMPLING:
+        grown = grown_folds(frame, name, 5, ["x", "y"]).collect()
+        for held_out in range(5):
+            own = [r for r in grown if r["held_out"] == held_out]
+            real = {r["uid"] // 5 for r in own if not r["synthetic"]}
+            assert real == {u for u, _, fold, *_ in rows if fold != held_out}
+            if name == "smote":
+                assert len({sum(r["label"] == c for r in own) for c in "AB"}) == 1
+                minority = [(x, y) for _, c, fold, x, y in rows if c == "B" and fold != held_out]
+                assert all(min(p[0] for p in minority) <= r["x"] <= max(p[0] for p in minority) for r in own if r["synthetic"])
