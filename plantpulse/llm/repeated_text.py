@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantpulse.llm.arrays import BYTE_VALUES, PART, SPACE, chunks, hash_runs, mix, powers, runs, signed, text_bytes
-from plantpulse.llm.tables import if_small, in_blocks, result_table, row_key, written
+from plantpulse.llm.tables import in_blocks, result_table, row_key, written
 
 LEAST = 400     # bytes of the shortest repeat
 GRAM = 64       # bytes of an anchor's k-gram
@@ -246,8 +246,7 @@ def _contexts(docs: DataFrame, wanted: DataFrame, units: dict[bool, tuple[int, i
                                 own[at:at + least].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*out), kinds)], [name for name, _ in kinds])
 
-    small = if_small(wanted, 1_000_000, F.size("places"))
-    return docs.select("row", "text").join(small, "row").select("row", "text", "places").mapInArrow(
+    return docs.select("row", "text").join(wanted, "row").select("row", "text", "places").mapInArrow(
         cut, "row long, by_word boolean, at int, gram long, alone boolean, size long, left binary, right binary")
 
 
@@ -341,7 +340,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, keep_text: bool = True,
     shortest = least if words is None else min(least, 2 * words + 1)
     spans = repeated_spans(docs.where(F.octet_length("text") >= shortest).select(F.col("__row").alias("row"), "text"), least,
                            min(GRAM, least), words + 1 if words else None, words + 1 if cut_passages else None)
-    spans = if_small(spans, 1_000_000, F.size("spans")).withColumnsRenamed({"row": "__row", "spans": "__spans"})
+    spans = spans.withColumnsRenamed({"row": "__row", "spans": "__spans"})
     passed = [f for f in docs.schema if f.name not in ("__row", "text")]
     text = [f for f in docs.schema if f.name == "text" and keep_text]
 
