@@ -145,8 +145,9 @@ def _pair_corrections(shares: DataFrame) -> DataFrame:
                 i = np.flatnonzero(term[:-step] == term[step:])
                 j = i + step
                 value = far(p[i], p[j]) - far(p[i], none[j]) - far(none[i], p[j]) + far(none[i], none[j])
-                order = np.lexsort((source[j], source[i]))
-                a, b = source[i][order], source[j][order]
+                a, b = np.minimum(source[i], source[j]), np.maximum(source[i], source[j])
+                order = np.lexsort((b, a))
+                a, b = a[order], b[order]
                 first = np.flatnonzero((np.diff(a, prepend=-1) != 0) | (np.diff(b, prepend=-1) != 0))
                 for pair, v in zip(zip(a[first].tolist(), b[first].tolist()), np.add.reduceat(value[order], first).tolist()):
                     sums[pair] = sums.get(pair, 0) + v
@@ -162,7 +163,7 @@ def _pair_corrections(shares: DataFrame) -> DataFrame:
                 yield result()
         yield result()
 
-    return (shares.select("lang", "term", "source", "p", "none").repartition("term", "lang").sortWithinPartitions("term", "lang", "source")
+    return (shares.select("lang", "term", "source", "p", "none").repartition("term", "lang").sortWithinPartitions("term", "lang")
             .mapInArrow(correct, "a long, b long, value long"))
 
 
@@ -192,7 +193,7 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int = TOP_
                                                       share(F.col("n_lang"), "all_lang", "terms").alias("q")), "term_shares")
 
     apart = shares.where("p > q")
-    apart = apart.select(*group, F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
+    apart = apart.select("id", *group, F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
 
     other = small.select("lang", F.col("id").alias("b"), F.col("none").alias("b_none"))
     missing = distance(F.col("none"), F.col("b_none"))
@@ -205,9 +206,9 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int = TOP_
     changes = written(changes.unionByName(changes.select(F.col("b").alias("a"), F.col("a").alias("b"), "value")).unionByName(base)
                       .groupBy("a", "b").agg(F.sum("value").alias("value")), "source_pairs")
     pairs = (changes.join(small.select(F.col("id").alias("a"), *group), "a").join(small.select(F.col("id").alias("b"), F.col("source").alias("item")), "b")
-             .select(*group, F.lit("pair").alias("part"), "item", "value"))
+             .select(F.col("a").alias("id"), *group, F.lit("pair").alias("part"), "item", "value"))
 
     def ranked(part: DataFrame) -> DataFrame:
-        return part.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(F.desc("value"), "item")))
+        return part.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("value"), "item"))).drop("id")
 
     return ranked(pairs).unionByName(ranked(apart).where(F.col("rank") <= top))
