@@ -178,12 +178,14 @@ def segment_features(captures: DataFrame, window: int = 512, overlap: float = 0.
                       F.col("fault_label").alias("label")).select("signal_id", "segment", "_f.*", "label")
 
 
-def vibration_condition(captures: DataFrame) -> DataFrame:
+def condition() -> Column:
     """CRITICAL when kurtosis > 6 or crest > 8; WARNING when kurtosis > 4 or crest > 5; else NORMAL."""
-    t = time_features(captures)
     k, c = F.coalesce(F.col("kurtosis"), F.lit(0.0)), F.col("crest_factor")
-    cond = F.when((k > 6) | (c > 8), "CRITICAL").when((k > 4) | (c > 5), "WARNING").otherwise("NORMAL")
-    return t.select("signal_id", "kurtosis", "crest_factor", cond.alias("condition"))
+    return F.when((k > 6) | (c > 8), "CRITICAL").when((k > 4) | (c > 5), "WARNING").otherwise("NORMAL")
+
+
+def vibration_condition(captures: DataFrame) -> DataFrame:
+    return time_features(captures).select("signal_id", "kurtosis", "crest_factor", condition().alias("condition"))
 
 
 def spectral_peaks(captures: DataFrame, n_peaks: int = 10, min_freq: float = 5.0) -> DataFrame:

@@ -100,14 +100,19 @@ def export_datasets(datasets: dict[str, DataFrame], folder: str) -> DataFrame:
     return manifest
 
 
+def rig_file_ids(files: DataFrame) -> DataFrame:
+    """``file_id``: the 0-based position of each rig file by path in its run."""
+    return files.select("test_run", "file_path").withColumn(
+        "file_id", (F.row_number().over(Window.partitionBy("test_run").orderBy("file_path")) - 1).cast("int"))
+
+
 def read_vibration_files(files: DataFrame) -> DataFrame:
     """Long table (file, channel, sample index, value) from headerless tab-separated rig files.
 
     The line index comes from the position in the file; a trailing newline and CR
     line ends add nothing. ``file_id`` is the file's 0-based position by path in its run.
     """
-    ids = files.select("test_run", "file_path").withColumn(
-        "file_id", (F.row_number().over(Window.partitionBy("test_run").orderBy("file_path")) - 1).cast("int"))
+    ids = rig_file_ids(files)
     lines = files.select("file_path", "test_run", F.posexplode(F.split("content", "\n")).alias("sample_idx", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).where(F.length("line") > 0)
     cells = lines.select("file_path", "test_run", "sample_idx", F.posexplode(F.split("line", "\t")).alias("c", "field"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.config import PROCESS_SENSORS
-from plantpulse.operators import anomaly, cleaning, health, ml, windows
+from plantpulse.operators import anomaly, cleaning, health, ml, outlook, windows
 from plantpulse.operators import store as ST
 from plantpulse.plans.ml import fit_fault_forest
 from plantpulse.plans.readings import output_folder, readings
@@ -119,3 +120,9 @@ def score_new_readings(spark: SparkSession, base: str, since: str = "2024-12-01"
     checked = cleaning.check_ranges(log.where(new))
     checked.where("not ok").select("uid", "asset_id", "recorded_at", "violations").write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     return score_with_models(spark, checked.where("ok").drop("ok", "violations"), models)
+
+
+def asset_outlook_run(spark: SparkSession, base: str, start: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=dt.UTC)) -> DataFrame:
+    """Expected health and failure risk of every known asset in the 30 days from ``start``."""
+    s = Store(spark, base)
+    return outlook.asset_outlook(s.sensor_log, s.health_scores, start)

@@ -6,13 +6,16 @@ import os
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.config import SENSOR_DOUBLES
+from plantpulse.config import DEFAULTS, SENSOR_DOUBLES
+from plantpulse.functions import columns as C
 from plantpulse.operators import evaluation as E
-from plantpulse.operators import ml
+from plantpulse.operators import ml, models
 from plantpulse.plans.readings import output_folder, readings
+from plantpulse.sources.tables import Store
 
 
 def labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -57,6 +60,45 @@ def fit_fault_forest(log: DataFrame, out: str) -> DataFrame:
     return pred.select("uid", "predicted_fault", "fault_confidence")
 
 
+def retrain_run(spark: SparkSession, base: str, champion: str | None = None, champion_until: str = "2024-07-01",
+                since: str = "2024-12-01", out: str | None = None) -> DataFrame:
+    """Challenge the saved production forest with one fitted on all readings before ``since``; promote the better one.
+
+    Both classify the readings recorded from ``since`` on, which neither has seen. The
+    registry with the new version is written next to the models. Without a ``champion``
+    folder, one is first fitted on the readings before ``champion_until`` and saved.
+    """
+    out = out or output_folder(spark, "retrain_run", base)
+    log = readings(spark, base)
+    before = lambda day: log.where(F.col("recorded_at") < F.lit(day).cast("timestamp"))
+    if champion is None:
+        champion = os.path.join(out, "champion")
+        fit_fault_forest(before(champion_until), champion)
+    challenger = os.path.join(out, "challenger")
+    fit_fault_forest(before(since), challenger)
+    new = log.where(F.col("recorded_at") >= F.lit(since).cast("timestamp"))
+    compared = new.select("uid", C.fault_label().alias("fault_type"))
+    for name, folder in (("champion_fault", champion), ("challenger_fault", challenger)):
+        found = ml.classify(PipelineModel.load(os.path.join(folder, "model")), new)
+        compared = compared.join(found.select("uid", F.col("predicted_fault").alias(name)), "uid")
+    path = os.path.join(out, "compared")
+    compared.write.mode("overwrite").parquet(path)
+    compared = spark.read.parquet(path)
+    old, fresh = (_scores(compared, name) for name in ("champion_fault", "challenger_fault"))
+    promoted = fresh["f1_macro"] > old["f1_macro"]
+    params = {"n_estimators": DEFAULTS.forest_trees, "max_depth": DEFAULTS.forest_depth}
+    registry = models.register_version(Store(spark, base).model_runs, "random_forest", params, fresh, promoted)
+    registry.write.mode("overwrite").parquet(os.path.join(out, "model_registry"))
+    return compared.withColumn("promoted", F.lit(promoted))
+
+
+def _scores(compared: DataFrame, predicted: str) -> dict[str, float]:
+    """Accuracy, macro and weighted F1 of one column of predictions; 0 without any rows."""
+    report = E.classification_report(compared.select(F.col("fault_type").alias("true_class"), F.col(predicted).alias("predicted_class")))
+    f1 = {r["class"]: r["f1"] or 0.0 for r in report.collect()}
+    return {"accuracy": f1["accuracy"], "f1_macro": f1["macro avg"], "f1_weighted": f1["weighted avg"]}
+
+
 def train_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
     data = labelled(spark, base)
     model = ml.fit_gbt(data.where(F.col("split") == "train"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plantpulse.operators import alerts as A
 from plantpulse.operators import evaluation as E
 from plantpulse.operators import fleet, models
+from plantpulse.operators import maintenance as M
 from plantpulse.operators import store as ST
 from plantpulse.plans.readings import output_folder, readings
 from plantpulse.sources.tables import Store
@@ -96,6 +97,41 @@ def alert_run(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     return due.select("asset_id", "channel", "priority", "health_status", "health_score", "subject", "score_date")
 
 
+def alert_outbox(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the messages of the alerts now due, one per channel, for a sender to pick up.
+
+    The sent log stays as it is, since nothing is sent here; messages that an earlier run wrote are not written again.
+    """
+    out = out or output_folder(spark, "alert_outbox", base)
+    s = Store(spark, base)
+    due = A.pending_messages(A.select_alerts(s.health_scores, s.assets, s.alert_log))
+    ST.append_new(spark, due, os.path.join(out, "outbox"), ["asset_id", "channel", "score_id"]).unpersist()
+    return due.select("asset_id", "channel", "priority", "subject", "asset_name", "health_status", "health_score",
+                      "fault_type", "action", "score_date")
+
+
+def maintenance_plan_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Open a maintenance action for every asset that needs one and has none unfinished.
+
+    Returns the actions due by the store's table. Those of assets for which an earlier run
+    opened an action that is still unfinished are not appended again.
+    """
+    out = out or output_folder(spark, "maintenance_plan_run", base)
+    s = Store(spark, base)
+    due = M.due_actions(s.health_scores, s.assets, s.feature_records, s.recommendations)
+    path = os.path.join(out, "recommendations_added")
+    earlier = ST.read_written(spark, path)
+    fresh = due if earlier is None else due.join(
+        earlier.where(~F.col("status").eqNullSafe("Closed")).select("asset_id"), "asset_id", "left_anti")
+    ST.append_new(spark, M.as_recommendations(fresh, s.recommendations.schema), path, ["rec_id"]).unpersist()
+    return due.select("asset_id", "score_id", "priority", "action", "due_date")
+
+
+def maintenance_effect(spark: SparkSession, base: str) -> DataFrame:
+    s = Store(spark, base)
+    return M.maintenance_effect(s.recommendations, s.health_scores)
+
+
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return models.model_leaderboard(Store(spark, base).model_runs)
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import bearing as B
+from plantpulse.operators import diagnosis as D
+from plantpulse.operators import rig
 from plantpulse.operators import signal as S
 from plantpulse.plans.readings import output_folder
 from plantpulse.sources.tables import Store
@@ -106,3 +108,20 @@ def envelope_tones(spark: SparkSession, base: str) -> DataFrame:
 
 def bearing_severity(spark: SparkSession, base: str) -> DataFrame:
     return B.bearing_severity(S.time_features(_captures(spark, base)), envelope_tones(spark, base))
+
+
+def rig_history_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Degradation history of run-to-failure tests: features, condition and growth since the start, written as a table."""
+    out = out or output_folder(spark, "rig_history_run", base)
+    features, history = os.path.join(out, "features"), os.path.join(out, "history")
+    rig.channel_features(Store(spark, base).vibration_files).write.mode("overwrite").parquet(features)
+    rig.with_growth(spark.read.parquet(features)).write.mode("overwrite").parquet(history)
+    return spark.read.parquet(history)
+
+
+def vibration_classifier_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Train a bearing-fault forest on the segments of labelled captures, save it with its test report, diagnose all captures."""
+    out = out or output_folder(spark, "vibration_classifier_run", base)
+    path = os.path.join(out, "segment_features")
+    S.segment_features(_captures(spark, base)).write.mode("overwrite").parquet(path)
+    return D.diagnose_captures(spark.read.parquet(path), os.path.join(out, "model"), os.path.join(out, "test_report"))

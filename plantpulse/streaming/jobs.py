@@ -130,3 +130,51 @@ def daily_alerts(spark: SparkSession, folder: str, out: str, max_files: int | No
     if sent is None:
         return spark.createDataFrame([], "asset_id string, alert_date date, score_id bigint, priority string")
     return sent.select("asset_id", "alert_date", "score_id", "priority")
+
+
+def daily_readings(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Summary per machine and day, kept up to date from the stream; each reading counts once, by its latest delivery.
+
+    The stream's state keeps, per reading, the latest delivery and every (machine, day) that
+    its deliveries have named. A batch writes the changed readings into the days they touch,
+    also those they have left, and recomputes only these days. Replaying a batch rewrites
+    the same folders.
+    """
+    cell = F.struct("asset_id", F.to_date("recorded_at").alias("day"))
+    columns = ["asset_id", "recorded_at", *PROCESS_SENSORS, "machine_failure"]
+    current = table_stream(spark, folder, "sensor_log", max_files).groupBy("uid").agg(
+        F.max(F.struct("ingested_at", *columns)).alias("r"), F.collect_set(cell).alias("cells"))
+    changed_root, summary_root = os.path.join(out, "changed"), os.path.join(out, "summary")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.select("uid", "r", F.explode("cells").alias("cell"))
+                .select("uid", "cell.*", F.struct("r.asset_id", F.to_date("r.recorded_at").alias("day")).eqNullSafe(F.col("cell")).alias("here"),
+                        *[f"r.{c}" for c in (*PROCESS_SENSORS, "machine_failure")]))
+        path = _batch_path(changed_root, batch_id)
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        written = read_written(batch.sparkSession, path)
+        if written is None:
+            return
+        days = [r["day"] for r in written.select("day").distinct().collect()]
+        touched = batch.sparkSession.read.parquet(changed_root).where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        newest = touched.groupBy("day", "asset_id", "uid").agg(
+            F.max_by(F.struct("here", *PROCESS_SENSORS, "machine_failure"), "batch_id").alias("r")).select("day", "asset_id", "r.*")
+        (summarise_day(newest).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(summary_root))
+
+    run_available(current.writeStream.outputMode("update").foreachBatch(handle)
+                  .option("checkpointLocation", os.path.join(out, "checkpoint")))
+    summary = read_written(spark, summary_root)
+    if summary is None:
+        measures = ", ".join(f"avg_{c} double, max_{c} double" for c in PROCESS_SENSORS)
+        return spark.createDataFrame([], f"asset_id string, day date, readings long, rejected long, failures long, {measures}")
+    return summary.where("readings > 0").select("asset_id", "day", *[c for c in summary.columns if c not in ("asset_id", "day")])
+
+
+def summarise_day(rows: DataFrame) -> DataFrame:
+    """Counts and sensor figures per machine and day of the rows that are ``here``; days that all readings have left count 0."""
+    valid = F.col("here") & C.all_valid()
+    figures = [f(F.when(valid, F.col(c))).alias(f"{name}_{c}") for c in PROCESS_SENSORS for name, f in (("avg", F.avg), ("max", F.max))]
+    return rows.groupBy("asset_id", "day").agg(
+        F.count_if("here").alias("readings"), F.count_if(F.col("here") & ~C.all_valid()).alias("rejected"),
+        F.count_if(F.col("here") & (F.col("machine_failure") == 1)).alias("failures"), *figures)
