@@ -2,11 +2,13 @@
 
 The documents of a source, in a shuffled but repeatable order, are one stream of
 words that starts over at its end and stops at the source's target. The stream is
-cut into blocks, and a block that starts after a part x of the target lies at x of
-the whole mix, shifted inside its own length by a phase of the source. So every
-stretch of the mix holds each source in proportion, to within one of its blocks, and
-the whole mix meets every target to the word, however small the source. The phases
-are multiples of the golden ratio, which spread sources of a single block evenly.
+cut into blocks of equal length, of which only the last may be shorter. The sources
+lie side by side on a line, each as wide as it has blocks. Slot after slot, the next
+golden-ratio point falls on this line and picks the source it hits, and the n-th slot
+of a source takes its n-th block. So every stretch of the mix holds each source in
+proportion to its target. The points are those of a Fibonacci lattice, which hits each
+place of the line exactly once, so the whole mix meets every target to the word,
+however small the source.
 """
 
 from __future__ import annotations
@@ -14,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.llm.tables import running_total, written
+from plantpulse.llm.tables import if_small, running_total, written
 
-GOLDEN = 0.6180339887498949
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-MOST_WORDS = 1000  # of a block
-PLACES = 2.0**52   # places of the mix, as fine as a double can tell apart
+MOST_WORDS = 250     # of a block; a stretch of the mix is off by a few blocks of each source
+NEAR = 64          # places of the line that are looked up together
+STRETCH = 1 << 20  # slots that are numbered together
 
 
 def word_count(text: Column) -> Column:
@@ -29,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
-    """One row per source of (source, size): source_size, target, total of all sizes, and the phase of its blocks.
+    """One row per source of (source, size): source_size, target, total of all sizes, and the source's number.
 
     Sources in code point order, null last, take the weights in turn. A target
     stops at ``repeats`` times the source's size, and the rest is shared by weight
@@ -52,7 +54,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repea
     free = F.col("level") * F.col("weight") <= F.col("cap")
     level = F.min(F.when(free, F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(Window.partitionBy())
     sources = sources.withColumn("target", F.least("cap", F.coalesce(level["level"], F.lit(0.0)) * F.col("weight")))
-    return sources.select("source", "source_size", "target", "total", (F.row_number().over(by_name) * F.lit(GOLDEN) % 1.0).alias("phase"))
+    return sources.select("source", "source_size", "target", "total", F.row_number().over(by_name).alias("number"))
+
+
+def scheduled_slots(lines: DataFrame, blocks: int) -> DataFrame:
+    """(number, nth, slot): the slot of each source's n-th block, for ``lines`` of (number, begin, end) that cover 0 to ``blocks``."""
+    step, points = 1, 1
+    while points < blocks:
+        step, points = points, step + points
+    point = (F.col("id").cast("decimal(19,0)") * F.lit(step).cast("decimal(18,0)") % F.lit(points).cast("decimal(18,0)")).cast("long")
+    hits = lines.sparkSession.range(points).select(F.col("id").alias("slot"), point.alias("point")).where(F.col("point") < blocks)
+    near = lines.where("end > begin").withColumn("near", F.explode(F.sequence(F.floor(F.col("begin") / NEAR), F.floor((F.col("end") - 1) / NEAR))))
+    hits = (hits.withColumn("near", F.floor(F.col("point") / NEAR)).join(near, "near").where("point >= begin and point < end")
+            .select("number", "slot", F.floor(F.col("slot") / STRETCH).alias("stretch")))
+    counts = hits.groupBy("number", "stretch").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select("number", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    rank = F.row_number().over(Window.partitionBy("number", "stretch").orderBy("slot"))
+    return (hits.withColumn("rank", rank).join(earlier, ["number", "stretch"])
+            .select("number", (F.col("earlier") + F.col("rank") - 1).alias("nth"), "slot"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
@@ -71,21 +91,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
                                 F.xxhash64("text").alias("content"), F.monotonically_increasing_id().alias("entry")), "source_mix")
     targets = written(source_targets(sized, weights, repeats), "source_mix")
     block = F.least(F.lit(MOST_WORDS), F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(slots))))
-    blocks = targets.select(F.col("source").alias("of"), "source_size", "target", "phase", block.alias("block"),
-                            F.round("target").cast("long").alias("quota"))
+    end = F.sum(F.ceil(F.col("quota") / F.col("block"))).over(Window.orderBy("number"))
+    targets = written(targets.withColumns({"block": block, "quota": F.round("target").cast("long")}).withColumn("end", end)
+                      .withColumn("begin", F.col("end") - F.ceil(F.col("quota") / F.col("block"))), "source_mix")
+    planned = scheduled_slots(targets.select("number", "begin", "end"), targets.agg(F.max("end")).first()[0] or 0)
+    blocks = targets.select(F.col("source").alias("of"), "number", "source_size", "target", "block", "quota")
     placed = (running_total(sized, ["source"], ["id", "content"], F.col("size"), "since", ["entry"])
-              .join(F.broadcast(blocks) if targets.count() <= 100_000 else blocks, F.col("source").eqNullSafe(F.col("of"))))
+              .join(if_small(blocks), F.col("source").eqNullSafe(F.col("of"))))
     block = F.col("block")
-    # ``left`` is what the target leaves for the current pass over the source.
+    # A document lies once in each turn over its source, from ``first`` to ``until`` in the stream.
     parts = (placed.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-             .withColumn("left", F.least("source_size", F.col("quota") - F.col("turn") * F.col("source_size"))).where("since < left")
-             .withColumn("until", F.least(F.col("since") + F.col("size"), F.col("left")))
-             .withColumn("nth", F.explode(F.sequence(F.floor(F.col("since") / block), F.floor((F.col("until") - 1) / block))))
-             .withColumn("first", F.col("nth") * block))
-    at = F.col("turn") * F.col("source_size") + F.col("first") + F.col("phase") * F.least(block, F.col("left") - F.col("first"))
-    pieces = parts.select(F.floor(at / F.col("quota") * F.lit(PLACES)).alias("slot"), "entry", F.col("id").alias(key), "source",
-                          F.greatest(F.lit(0), F.col("first") - F.col("since")).alias("from_word"),
-                          (F.least("until", F.col("first") + block) - F.col("since")).alias("to_word"))
+             .withColumn("first", F.col("turn") * F.col("source_size") + F.col("since")).where("first < quota")
+             .withColumn("until", F.least(F.col("first") + F.col("size"), F.col("quota")))
+             .withColumn("nth", F.explode(F.sequence(F.floor(F.col("first") / block), F.floor((F.col("until") - 1) / block)))))
+    pieces = parts.join(planned, ["number", "nth"]).select(
+        "slot", "entry", F.col("id").alias(key), "source", F.greatest(F.lit(0), F.col("nth") * block - F.col("first")).alias("from_word"),
+        (F.least("until", (F.col("nth") + 1) * block) - F.col("first")).alias("to_word"))
     taken = pieces.groupBy("entry").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     result = (placed.join(taken, "entry", "left")
               .select(F.col("id").alias(key), "source", "size", "source_size", "target",

@@ -178,6 +178,41 @@ def test_source_mix_meets_targets_and_repeats(docs, spark, empty):
     assert source_mix.mix_sources(docs)[0].count() == docs.count() and source_mix.mix_sources(empty)[0].count() == 0
 
 
+def test_schedule_gives_each_block_one_slot_and_spreads_sources(spark):
+    widths = [700, 1, 0, 250, 49]
+    ends = np.cumsum(widths)
+    lines = spark.createDataFrame([(i, int(e - w), int(e)) for i, (w, e) in enumerate(zip(widths, ends))], "number int, begin long, end long")
+    plan = source_mix.scheduled_slots(lines, 1000).toPandas().sort_values("slot")
+    assert plan["slot"].is_unique and all(sorted(plan.loc[plan["number"] == i, "nth"]) == list(range(w)) for i, w in enumerate(widths))
+    for i, w in enumerate(widths):
+        mine = (plan["number"] == i).to_numpy()
+        assert plan.loc[mine, "nth"].is_monotonic_increasing
+        assert np.abs(np.cumsum(mine) - np.arange(1, 1001) * w / 1000).max() < 4  # every prefix holds its share
+
+
+def independent_targets(sizes, weights=(5, 2, 1)):
+    """Targets by sharing what is left again and again until no source is above three times its size."""
+    weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    fixed, left = {}, dict(weight)
+    while left:
+        rest = sum(sizes.values()) - sum(fixed.values())
+        share = {s: rest * w / sum(left.values()) for s, w in left.items()}
+        above = [s for s in left if share[s] > 3 * sizes[s]]
+        if not above:
+            return fixed | share
+        fixed |= {s: 3 * sizes[s] for s in above}
+        left = {s: w for s, w in left.items() if s not in fixed}
+    return fixed
+
+
+def test_source_targets_equal_repeated_sharing(spark):
+    rng = random.Random(4)
+    for n in (1, 2, 7, 20):
+        sizes = {s: int(10 ** rng.uniform(0, 5)) for s in [None, *(f"s{i:02}" for i in range(n))]}
+        found = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {r["source"]: r["target"] for r in found} == pytest.approx(independent_targets(sizes))
+
+
 def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
     sizes = [("huge", 50_000)] * 400 + [(f"tiny{i:02}", 100 + i) for i in range(40) for _ in range(2)]
     many = spark.createDataFrame([(i, n, source) for i, (source, n) in enumerate(sizes)], "doc_id long, n int, source string")
@@ -185,7 +220,8 @@ def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
     by = result.groupBy("source").agg({"target": "first", "taken": "sum"}).toPandas().set_index("source")
     assert len(by) == 41 and (abs(by["sum(taken)"] - by["first(target)"]) <= 1).all()
     # Each tenth of the mix holds a tenth of the huge source, and some of the tiny ones.
-    tenths = pieces.selectExpr("floor(slot / pow(2, 52) * 10) as part", "source = 'huge' as huge", "to_word - from_word as n").toPandas()
+    tenths = pieces.selectExpr("slot", "source = 'huge' as huge", "to_word - from_word as n").toPandas()
+    tenths["part"] = tenths["slot"] * 10 // (tenths["slot"].max() + 1)
     tenths = tenths.groupby(["huge", "part"])["n"].sum()
     assert len(tenths) == 20 and np.allclose(tenths[True], tenths[True].mean(), atol=1000)
     assert tenths[False].min() > 0.5 * tenths[False].mean()
