@@ -36,11 +36,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents so that the words of each source come near its target."""
+    """Repeat or drop whole documents so that the words of each source come near its target.
+
+    A source whose target is below half of each of its documents keeps the one that the mix takes most of.
+    """
     docs = docs.withColumn("row", row_key("doc_id", "text"))
     taken = source_mix.mix_sources(docs, key="row")[0].where("size > 0")
-    copies = (taken.groupBy("row").agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
-              .where("copies > 0"))
+    copies = taken.groupBy("source", "row").agg(F.avg(F.col("taken") / F.col("size")).alias("share"))
+    copies = written(copies.withColumn("copies", F.round("share").cast("int")), "corpus_mixed_copies")
+    lone = (copies.groupBy("source").agg(F.max("copies").alias("most"), F.max_by("row", F.struct("share", "row")).alias("row"))
+            .where("most = 0").select("row", F.lit(1).alias("copies")))
+    copies = copies.where("copies > 0").select("row", "copies").unionByName(lone)
     return (docs.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select([c for c in docs.columns if c != "row"]))
 
