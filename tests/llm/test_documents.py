@@ -227,6 +227,12 @@ def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
     assert tenths[False].min() > 0.5 * tenths[False].mean()
 
 
+def test_mixing_stage_keeps_every_source(spark):
+    made = [(i, f"{'w ' * 100}{i}", "aa", "a", 0) for i in range(3)] + [(9, "v " * 5000, "aa", "c", 0), (10, "u " * 100, "aa", None, 0)]
+    found = corpus_pipeline.mixed_to_weights(spark, spark.createDataFrame(made, SCHEMA), "").toPandas()
+    assert set(found["source"].fillna("")) == {"a", "c", ""} and (found["doc_id"] == 9).sum() == 1
+
+
 def test_packing_round_trip(spark, docs, rows, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
