@@ -9,20 +9,23 @@ in its branch with the article or, without one, from all of the page but the fur
 
 from __future__ import annotations
 
+import functools
 import html
+import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.llm.tables import if_small, written
 from plantpulse.llm.url_rules import url_parts
 
-PAGES_PER_HOST = 8  # pages that a host's wrapper is inferred from; every page is then read with it
+HOSTS_AT_ONCE = 1000  # wrappers that a task holds before it passes them on
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -150,7 +153,8 @@ def merged(a: Node, b: Node) -> Node:
     out = Node(a.name, a.chrome, a.text if a.text == b.text else None, [], a.optional or b.optional, a.repeated or b.repeated,
                a.slot_size + b.slot_size)
     names = [[(c.name, c.chrome) for c in n.children] for n in (a, b)]
-    for step, i, j, k, m in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
+    same = [("equal", 0, len(names[0]), 0, len(names[1]))]
+    for step, i, j, k, m in same if names[0] == names[1] else SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if step == "equal":
             out.children += [merged(x, y) for x, y in zip(a.children[i:j], b.children[k:m])]
         else:
@@ -168,19 +172,25 @@ def expression(node: Node) -> str:
 
 
 def main_branch(wrapper: Node) -> str:
-    """Path of the element that holds the main text: the largest article or else main element; empty without either."""
+    """Path of the elements that hold the main text: the largest article or else main element; empty without either.
+
+    Elements on one path count together, so the order in which pages were merged does not matter.
+    """
+    found: Counter[tuple[bool, str]] = Counter()
+
     def size(node: Node) -> int:
         return 0 if node.chrome else node.slot_size + sum(map(size, node.children))
 
-    def named(node: Node, path: str) -> Iterator[tuple[bool, int, str]]:
+    def visit(node: Node, path: str) -> None:
         for c in node.children:
             if not c.chrome:
                 own = f"{path}/{c.name}"
                 if c.name in ("article", "main"):
-                    yield c.name == "article", size(c), own
-                yield from named(c, own)
+                    found[c.name == "article", own] += size(c)
+                visit(c, own)
 
-    return max(named(wrapper, ""), default=(False, 0, ""))[2]
+    visit(wrapper, "")
+    return max(((article, n, path) for (article, path), n in found.items()), default=(False, 0, ""))[2]
 
 
 def read_text(source: str, branch: str) -> str:
@@ -216,27 +226,39 @@ def read_text(source: str, branch: str) -> str:
     return "\n".join(blocks[seen])
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """One row per host of (host, html): branch with the main text, and the wrapper's expression."""
-    pages = pages.where("html is not null").withColumn("pick", F.xxhash64("html"))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("pick"))
-    sample = written(pages.select("host", "pick").withColumn("rank", rank).where(F.col("rank") <= pages_per_host)
-                     .select("host", "pick").distinct(), "page_sample")
+def partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, part): pickled wrappers of the pages (host, html) of one task, one or a few for each host."""
+    found: dict[str | None, Node] = {}
+
+    def packed() -> pa.RecordBatch:
+        parts = pa.array(map(pickle.dumps, found.values()), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), parts], ["host", "part"])
+
+    for batch in batches:
+        for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            tree = page_tree(source)
+            found[host] = merged(found[host], tree) if host in found else tree
+            if len(found) >= HOSTS_AT_ONCE:
+                yield packed()
+                found.clear()
+    yield packed()
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One row per host of (host, html): branch with the main text, and the wrapper's expression, from all its pages.
 
+    Each task merges its own pages of a host first, so a host's pages never meet in one task.
+    """
     def infer(key, rows):
         import pandas as pd
-        sources = rows["html"].drop_duplicates().sort_values()
-        wrapper = None
-        for source in sources:
-            tree = page_tree(source)
-            wrapper = tree if wrapper is None else merged(wrapper, tree)
+        wrapper = functools.reduce(merged, map(pickle.loads, rows["part"].sort_values()))
         return pd.DataFrame({"host": [key[0]], "branch": [main_branch(wrapper)], "wrapper": [expression(wrapper)]})
 
-    picked = pages.join(if_small(sample), ["host", "pick"], "left_semi").groupBy("host", "pick").agg(F.first("html").alias("html"))
-    return picked.groupBy("host").applyInPandas(infer, "host string, branch string, wrapper string")
+    parts = pages.where("html is not null").select("host", "html").mapInArrow(partial_wrappers, "host string, part binary")
+    return parts.groupBy("host").applyInPandas(infer, "host string, branch string, wrapper string")
 
 
-def main_texts(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
+def main_texts(pages: DataFrame) -> DataFrame:
     """Main text of each page of (page_id, url, html): page_id, url, text and n_chars.
 
     Blocks follow in page order on lines of their own, with white space inside them as
@@ -244,7 +266,7 @@ def main_texts(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFr
     text. Repeated pages are read one by one; pages without a host share a wrapper.
     """
     pages = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    wrappers = written(infer_wrappers(pages.select("host", "html"), pages_per_host), "page_wrappers").select("host", "branch")
+    wrappers = written(infer_wrappers(pages.select("host", "html")), "page_wrappers").select("host", "branch")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

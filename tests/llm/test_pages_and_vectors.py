@@ -74,6 +74,14 @@ def test_main_text_is_whole_without_article_and_under_misleading_labels(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: r[2] for i, r in enumerate(rows)}
 
 
+def test_wrapper_comes_from_all_pages_of_a_host(spark):
+    tags = "address blockquote details dl fieldset figure ol pre section table ul h2 h3 h4".split()
+    made = [("a.org", f"<body><main>short</main><{t}>x</{t}><article>{t} of a longer text</article></body>") for t in tags]
+    found = page_text.infer_wrappers(spark.createDataFrame(made, "host string, html string").repartition(5)).collect()
+    assert [(r["host"], r["branch"]) for r in found] == [("a.org", "/body/article")]
+    assert all(f"<{t}>" in found[0]["wrapper"] for t in tags)
+
+
 @pytest.mark.parametrize("block", [2000, 3])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
