@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantpulse.session import ensure_utc, run_folder, ship_package
+from plantpulse.session import bound_batches, ensure_utc, run_folder, ship_package
 from plantpulse.sources.tables import table_path
 
 
@@ -134,5 +134,6 @@ def in_blocks(df: DataFrame, group: str, size: str, member: str, most: int) -> D
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A collection table by its name under the folder ``sf_dir``."""
     ensure_utc(spark)
+    bound_batches(spark)
     ship_package(spark)
     return spark.read.parquet(table_path(sf_dir, name))

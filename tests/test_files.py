@@ -7,7 +7,9 @@ import io
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plantpulse.sources import files
 from plantpulse.sources.tables import Store
@@ -36,3 +38,14 @@ def test_write_table_round_trip(spark, tiny, fmt):
     got = sorted((int(r["rec_id"]), r["asset_id"], r["priority"]) for r in back.collect())
     want = sorted((r["rec_id"], r["asset_id"], r["priority"]) for r in df.collect())
     assert got == want
+
+
+def test_long_captures_reach_python_in_small_batches(spark, tiny):
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    Store(spark, tiny).vibration_captures
+    long = spark.range(0, 2000, 1, 1).select(F.array_repeat(F.col("id").cast("double"), 1 << 10).alias("samples"))
+    found = [r["rows"] for r in long.mapInArrow(rows, "rows long").collect()]
+    assert sum(found) == 2000 and max(found) * 8192 <= 9_000_000
