@@ -8,6 +8,7 @@ except, for Arrow files without a given schema, the schema of one file.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -53,28 +54,37 @@ def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def _opened(path: str) -> pa.NativeFile:
+    """A file by its Spark path, which may hold signs that a URI must escape."""
+    fs, inner = pafs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return fs.open_input_file(inner)
+
+
 def arrow_file_schema(spark: SparkSession, path: str) -> T.StructType:
     """The Spark schema of the first Arrow IPC file under ``path``, read from that file's footer only."""
     first = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
              .select("path").orderBy("path").first())
     if first is None:
         raise FileNotFoundError(path)
-    fs, inner = pafs.FileSystem.from_uri(first["path"])
-    with fs.open_input_file(inner) as src:
+    with _opened(first["path"]) as src:
         return from_arrow_schema(pa.ipc.open_file(src).schema)
 
 
 def read_feather(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A folder of Arrow IPC (Feather v2) files, each file decoded by one task into record batches."""
+    """A folder of Arrow IPC (Feather v2) files, each file read by one task, one record batch after the other.
+
+    The files must lie where Arrow can open them.
+    """
     schema = schema or arrow_file_schema(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
 
     def decode(batches):
         for batch in batches:
-            for blob in batch.column("content").to_pylist():
-                reader = pa.ipc.open_file(pa.BufferReader(blob))
-                for i in range(reader.num_record_batches):
-                    yield reader.get_batch(i)
+            for name in batch.column("path").to_pylist():
+                with _opened(name) as source:
+                    reader = pa.ipc.open_file(source)
+                    for i in range(reader.num_record_batches):
+                        yield reader.get_batch(i)
 
     return files.mapInArrow(decode, schema)
 

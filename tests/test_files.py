@@ -40,6 +40,18 @@ def test_write_table_round_trip(spark, tiny, fmt):
     assert got == want
 
 
+def test_arrow_files_are_read_batch_by_batch(spark, tmp_path):
+    table = pa.table({"uid": range(25), "torque_Nm": [i / 2 for i in range(25)]})
+    with pa.ipc.new_file(str(tmp_path / "part one.arrow"), table.schema) as out:
+        out.write_table(table, max_chunksize=10)
+    df = files.read_feather(spark, str(tmp_path))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert "content" not in buf.getvalue()  # a file's bytes are not passed on as one value
+    assert sorted(map(tuple, df.collect())) == [(i, i / 2) for i in range(25)]
+
+
 def test_long_captures_reach_python_in_small_batches(spark, tiny):
     def rows(batches):
         for batch in batches:
