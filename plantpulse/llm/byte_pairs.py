@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.llm.arrays import text_bytes
 
-CHUNK = 1 << 22  # characters encoded at once; a longer text is a chunk of its own
+CHUNK = 1 << 20  # characters encoded at once; a longer text is a chunk of its own
 NONE = np.iinfo(np.int64).max
 OLD = re.compile("[\x00-\u0500]*")  # characters that all Unicode versions class alike
 

@@ -61,3 +61,10 @@ def test_columns_of_texts_make_the_round_trip(spark, path):
     for r in found:
         assert r["back"] == (r["text"] or "") and r["tokens"] == theirs.encode(r["text"] or "", add_special_tokens=False).ids
     assert docs.limit(0).select(encode("text")).count() == 0
+
+
+def test_texts_are_encoded_in_small_chunks():
+    texts = ["a" * 300_000] * 8
+    chunks = list(byte_pairs._chunks(texts))
+    assert [t for c in chunks for t in c] == texts
+    assert max(sum(map(len, c)) for c in chunks) <= 1 << 20  # the arrays of a chunk take many bytes for each character
