@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from plantpulse.functions import kernel_machine as K
 from plantpulse.functions import trees as T
-from plantpulse.operators import ml
+from plantpulse.operators import anomaly, ml
 from plantpulse.operators import selection as S
 
 
@@ -42,6 +43,26 @@ def test_ensembles_learn_a_rule_and_give_an_absent_class_no_weight():
         assert (p.argmax(axis=1) == truth).mean() > 0.93
 
 
+def test_path_lengths_follow_each_row_and_weigh_each_leaf_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    nodes = pd.concat([anomaly._grow(pd.DataFrame(rng.random((64, 3)), columns=list("abc")).assign(tree=t), list("abc"), 64, 1)
+                       for t in range(4)])
+    x = rng.random((5000, 3))
+
+    def walk(tree, row, node=0, depth=0):
+        n = tree.loc[node]
+        if n["leaf"]:
+            return depth + leaf_length(n["size"])
+        return walk(tree, row, n["left"] if row[n["feature"]] < n["split"] else n["right"], depth + 1)
+
+    leaf_length, asked = anomaly.average_path, []
+    monkeypatch.setattr(anomaly, "average_path", lambda n: asked.append(n) or leaf_length(n))
+    found = anomaly.path_lengths(nodes, x)
+    trees = [t.set_index("node") for _, t in nodes.groupby("tree")]
+    assert np.allclose(found[-20:], [np.mean([walk(t, row) for t in trees]) for row in x[-20:]])
+    assert len(asked) <= len(nodes)
+
+
 def test_boosted_model_and_trials_over_a_frame(spark):
     x, y = made_up(600, 4)
     rows = [(i, "abc"[k], i % 3, *map(float, r)) for i, (r, k) in enumerate(zip(x, y))]
