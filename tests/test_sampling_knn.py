@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantpulse.functions.neighbours import fit_neighbours
 from plantpulse.functions.sampling import draw_with_replacement, expand, index_within
-from plantpulse.functions.space_tree import Neighbours
+from plantpulse.functions.space_tree import Neighbours, SpaceTree
 from plantpulse.operators import ml, neighbours
 from plantpulse.operators.neighbours import nearest_neighbours
 
@@ -48,6 +49,22 @@ def test_expand_spreads_large_counts(spark):
     assert {r["k"]: (r["c"], r["d"]) for r in out} == {"a": (200_000, 200_000), "c": (3, 3)}
 
 
+def test_cuts_follow_the_spread_of_most_points():
+    rng = np.random.default_rng(1)
+    points = np.stack([rng.normal(0, 0.01, 2000), rng.normal(0, 1, 2000)], axis=1)
+    points[:20, 0] = 100
+    assert SpaceTree(points, 256).axis[0] == 1
+
+
+def test_neighbour_model_votes_like_brute_force_over_cells():
+    rng = np.random.default_rng(2)
+    x, y, new = rng.normal(size=(3000, 4)), rng.integers(0, 3, 3000), rng.normal(size=(50, 4))
+    model = fit_neighbours(x, y, 3)
+    square = (((new[:, None] - x) / x.std(axis=0)) ** 2).sum(axis=2)
+    assert np.allclose(model.probabilities(new), np.eye(3)[y[np.argsort(square, axis=1)[:, :7]]].mean(axis=1))
+    assert len(model.known.tree.members) > 5
+
+
 def _brute(train, test, k, group_of=None, exclude_self=False):
     out = {}
     for qu, q, qg in test:
