@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantpulse.operators import ml
@@ -61,6 +62,24 @@ def test_saved_models_score_new_readings_without_a_fit(spark, tiny, tmp_path, mo
     assert rejected.where("size(violations) = 0").count() == 0 and not {r["uid"] for r in rejected.collect()} & set(first)
 
 
+def test_kernel_machines_are_fitted_one_after_the_other(spark, monkeypatch):
+    """Fits side by side would each keep a copy of the widened rows."""
+    running, most, fit = [], [], ml.LinearSVC._fit
+
+    def counted(self, dataset):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return fit(self, dataset)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(ml.LinearSVC, "_fit", counted)
+    rows = [(i, "abc"[i % 3], 1.0, i % 3 + i / 100, i % 7 / 7) for i in range(60)]
+    ml.fit_svm(spark.createDataFrame(rows, "uid long, label string, weight double, x double, y double"), dims=4, features=["x", "y"])
+    assert len(most) == 3 and max(most) == 1
+
+
 def test_resampled_folds_hold_no_row_of_the_fold_held_out(spark):
     from plantpulse.plans.selection import OVERSAMPLING, grown_folds
     rows = [(i, "AB"[i % 10 == 0], i % 5, float(i % 17), float(i % 23)) for i in range(300)]
