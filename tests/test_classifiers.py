@@ -80,6 +80,17 @@ def test_kernel_machines_are_fitted_one_after_the_other(spark, monkeypatch):
     assert len(most) == 3 and max(most) == 1
 
 
+def test_batch_run_fits_on_kept_rows(spark, tiny, tmp_path, monkeypatch):
+    from plantpulse.plans import health
+
+    def stop(train, *args, **kwargs):
+        raise InterruptedError("kept" if "InMemoryTableScan" in train._jdf.queryExecution().executedPlan().toString() else "read anew")
+
+    monkeypatch.setattr(ml, "fit_forest", stop)
+    with pytest.raises(InterruptedError, match="kept"):
+        health.batch_health_run(spark, tiny, str(tmp_path))
+
+
 def test_resampled_folds_hold_no_row_of_the_fold_held_out(spark):
     from plantpulse.plans.selection import OVERSAMPLING, grown_folds
     rows = [(i, "AB"[i % 10 == 0], i % 5, float(i % 17), float(i % 23)) for i in range(300)]
