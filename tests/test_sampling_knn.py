@@ -49,6 +49,11 @@ def test_expand_spreads_large_counts(spark):
     assert {r["k"]: (r["c"], r["d"]) for r in out} == {"a": (200_000, 200_000), "c": (3, 3)}
 
 
+def test_draws_of_one_group_lie_in_several_tasks(spark):
+    counts = spark.createDataFrame([("a", 5000)], "k string, n long")
+    assert expand(counts, "n", chunk=100).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_cuts_follow_the_spread_of_most_points():
     rng = np.random.default_rng(1)
     points = np.stack([rng.normal(0, 0.01, 2000), rng.normal(0, 1, 2000)], axis=1)
