@@ -139,24 +139,27 @@ def daily_readings(spark: SparkSession, folder: str, out: str, max_files: int |
     its deliveries have named. A batch writes the changed readings into the days they touch,
     also those they have left, and recomputes only these days. Replaying a batch rewrites
     the same folders.
+
+    A stream's own plans are not adaptive and would write a file per task and day. So a batch
+    is written as it comes and then sorted into days by the caller's session, in few files a day.
     """
     cell = F.struct("asset_id", F.to_date("recorded_at").alias("day"))
     columns = ["asset_id", "recorded_at", *PROCESS_SENSORS, "machine_failure"]
     current = table_stream(spark, folder, "sensor_log", max_files).groupBy("uid").agg(
         F.max(F.struct("ingested_at", *columns)).alias("r"), F.collect_set(cell).alias("cells"))
-    changed_root, summary_root = os.path.join(out, "changed"), os.path.join(out, "summary")
+    arrived, changed_root, summary_root = (os.path.join(out, name) for name in ("arrived", "changed", "summary"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select("uid", "r", F.explode("cells").alias("cell"))
                 .select("uid", "cell.*", F.struct("r.asset_id", F.to_date("r.recorded_at").alias("day")).eqNullSafe(F.col("cell")).alias("here"),
                         *[f"r.{c}" for c in (*PROCESS_SENSORS, "machine_failure")]))
-        path = _batch_path(changed_root, batch_id)
-        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
-        written = read_written(batch.sparkSession, path)
-        if written is None:
-            return
+        rows.write.mode("overwrite").parquet(arrived)
+        written = spark.read.parquet(arrived)
         days = [r["day"] for r in written.select("day").distinct().collect()]
-        touched = batch.sparkSession.read.parquet(changed_root).where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        written.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_path(changed_root, batch_id))
+        if not days:
+            return
+        touched = spark.read.parquet(changed_root).where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
         newest = touched.groupBy("day", "asset_id", "uid").agg(
             F.max_by(F.struct("here", *PROCESS_SENSORS, "machine_failure"), "batch_id").alias("r")).select("day", "asset_id", "r.*")
         (summarise_day(newest).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -72,6 +72,14 @@ def test_daily_summary_follows_corrections(spark, tmp_path):
             ("a", 1): (2, 1, 0, 40.0), ("b", 2): (2, 1, 1, 60.0)}
 
 
+def test_a_batch_writes_few_files_a_day(spark, tmp_path):
+    log, out = str(tmp_path / "store" / "sensor_log.parquet"), tmp_path / "out"
+    deliveries(spark, [(i, f"m{i % 50}", (1 + i % 4, 1), (5, 1), 40.0, 0) for i in range(400)]).write.parquet(log)
+    assert jobs.daily_readings(spark, str(tmp_path / "store"), str(out)).count() == 100
+    for table in ("changed", "summary"):
+        assert len(list((out / table).rglob("day=*/*.parquet"))) == 4
+
+
 def test_daily_summary_matches_its_sql(spark, tiny, tmp_path):
     expected = duck(tiny).execute(refsql.load("stream_daily_readings"))
     found = streams.stream_daily_readings(spark, tiny, str(tmp_path))
