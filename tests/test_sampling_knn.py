@@ -42,6 +42,16 @@ def test_draws_have_exact_counts_and_stay_in_group(spark):
     assert sorted(r["_j"] for r in drawn if r["grp"] == "mid") == list(range(500))
 
 
+def test_many_draws_are_not_broadcast(spark):
+    """A short table of counts may stand for any number of draws; only tables of a row per group or bucket go to every task."""
+    rows = spark.range(1000).select(F.col("id").alias("uid"), F.lit("a").alias("grp"), F.col("id").alias("_idx"), F.lit(1000).alias("_n"))
+    need = spark.createDataFrame([("a", 300_000)], "grp string, _draws long")
+    drawn = draw_with_replacement(rows.checkpoint(), need, ["grp"], seed=3)
+    joins = [line for line in drawn._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0] and "_idx" in joins[0]
+    assert drawn.count() == 300_000
+
+
 def test_expand_spreads_large_counts(spark):
     counts = spark.createDataFrame([("a", 200_000), ("b", 0), ("c", 3)], "k string, n long")
     out = expand(counts, "n", chunk=50_000).groupBy("k").agg(F.count(F.lit(1)).alias("c"),
